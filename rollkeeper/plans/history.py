@@ -35,7 +35,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from rollkeeper import storage
 from rollkeeper.config import DEFAULT_CONFIG, RegisterConfig
@@ -45,9 +45,12 @@ from rollkeeper.operators.scd2 import PARTITION_COLUMN, apply_step, with_first_l
 
 log = logging.getLogger(__name__)
 
-LEDGER_SCHEMA = StructType.fromDDL(
-    "run_date date, kind string, closed bigint, added bigint, open_after bigint, "
-    "total_after bigint, schema_json string")
+LEDGER_SCHEMA = StructType([
+    StructField("run_date", DateType()), StructField("kind", StringType()),
+    StructField("closed", LongType()), StructField("added", LongType()),
+    StructField("open_after", LongType()), StructField("total_after", LongType()),
+    StructField("schema_json", StringType()),
+])
 
 
 @dataclass(frozen=True)
