@@ -135,20 +135,44 @@ def require_integer_key(raw: Column, name: str, cfg: RegisterConfig = DEFAULT_CO
 
 def coerce_by_name(df: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG,
                    require_key: bool = False, passthrough: Iterable[str] = ()) -> DataFrame:
-    """Type every text column by its name in one projection; other columns
-    (and those named in ``passthrough``) are kept as they are.
+    """Type every text column by its name; other columns (and those named
+    in ``passthrough``) are kept as they are.
+
+    Two projections: missing-value tokens become null first, then each
+    column is typed from its cleaned value.  Keeping them apart stops the
+    token test from being repeated inside every typing expression, which
+    keeps the generated code of wide registers compact.
 
     With ``require_key`` a key cell that is present but unreadable fails the
     job instead of silently becoming null.
     """
     keep = set(passthrough)
+    typed_names = [f.name for f in df.schema.fields
+                   if f.name not in keep and isinstance(f.dataType, StringType)]
+    todo = set(typed_names)
+    cleaned = df.select(*[null_missing(F.col(c), cfg.missing_tokens).alias(c) if c in todo else F.col(c)
+                          for c in df.columns])
     out = []
-    for field in df.schema.fields:
-        name = field.name
-        if name in keep or not isinstance(field.dataType, StringType):
+    for name in df.columns:
+        if name not in todo:
             out.append(F.col(name))
         elif require_key and name == cfg.key:
             out.append(require_integer_key(F.col(name), name, cfg).alias(name))
         else:
-            out.append(typed_cell(name, cfg).alias(name))
-    return df.select(*out)
+            out.append(_typed_clean(name, cfg).alias(name))
+    return cleaned.select(*out)
+
+
+def _typed_clean(name: str, cfg: RegisterConfig) -> Column:
+    """Typed value of a column whose missing tokens are already null."""
+    cell = F.col(name)
+    kind = column_kind(name, cfg)
+    if kind == "date":
+        return parse_date_lenient(cell, cfg.date_formats)
+    if kind == "integer":
+        return coerce_integer(cell)
+    if kind == "float_text":
+        return coerce_float_text(cell)
+    if kind == "phone":
+        return F.nullif(F.regexp_replace(cell, r"[^0-9]", ""), F.lit(""))
+    return cell

@@ -84,7 +84,10 @@ def load_delivery(deliveries: DataFrame, work_dir: str, cfg: RegisterConfig = DE
     """
     lines = lines if lines is not None else land_register_lines(deliveries, work_dir, cfg)
     parts = parse_parts(lines, collect_headers(lines))
-    text_rows = parts.rows
+    # The stacked text is stored once: typing then runs as its own stage,
+    # and every use of the snapshot starts from columnar text.
+    parts.rows.write.mode("overwrite").parquet(f"{work_dir}/stacked")
+    text_rows = deliveries.sparkSession.read.parquet(f"{work_dir}/stacked")
     rows = coerce_by_name(drop_missing_keys(text_rows, cfg), cfg, require_key=True, passthrough=PROVENANCE)
     snapshot = rows.drop(*PROVENANCE)
     return LoadedDelivery(parts, text_rows, rows, snapshot, parts.quarantined)
