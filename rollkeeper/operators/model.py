@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.config import DEFAULT_CONFIG, RegisterConfig
@@ -52,15 +52,46 @@ def turnout_features(voters: DataFrame, votes: DataFrame, target: dt.date,
         (F.col("status") == "Active").cast("double").alias("active"))
 
 
-def fit_and_score(features: DataFrame, seed: int = 7) -> tuple[DataFrame, object]:
-    """Fit a logistic regression; return (VOTER_ID, probability) and the model."""
+@dataclass(frozen=True)
+class TurnoutModel:
+    """A fitted logistic regression over standardised features."""
+
+    columns: tuple[str, ...]
+    means: tuple[float, ...]
+    scales: tuple[float, ...]
+    weights: tuple[float, ...]
+    intercept: float
+
+    def probability(self) -> Column:
+        """P(vote) as a built-in expression: no UDF, so it stays in
+        generated code and ships no model object to the executors."""
+        margin = F.lit(self.intercept)
+        for c, m, s, w in zip(self.columns, self.means, self.scales, self.weights):
+            margin = margin + F.lit(w) * ((F.coalesce(F.col(c), F.lit(0.0)) - F.lit(m)) / F.lit(s))
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+    def score(self, features: DataFrame) -> DataFrame:
+        return features.select("VOTER_ID", self.probability().alias("probability"))
+
+
+def fit(features: DataFrame) -> TurnoutModel:
+    """Standardise the features (one aggregate pass), then fit a logistic
+    regression with Spark ML."""
     cols = [c for c in features.columns if c not in ("VOTER_ID", "label")]
-    data = features.na.fill(0.0, subset=cols)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ])
-    model = pipeline.fit(data)
-    scored = model.transform(data).select("VOTER_ID", vector_to_array("probability")[1].alias("probability"))
-    return scored, model
+    stats = features.agg(*[F.mean(c).alias(f"m_{c}") for c in cols],
+                         *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+    means = tuple(float(stats[f"m_{c}"] or 0.0) for c in cols)
+    scales = tuple(float(stats[f"s_{c}"] or 0.0) or 1.0 for c in cols)
+    standard = features.select(
+        "label", *[((F.coalesce(F.col(c), F.lit(0.0)) - F.lit(m)) / F.lit(sd)).alias(c)
+                   for c, m, sd in zip(cols, means, scales)])
+    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(standard)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(assembled)
+    return TurnoutModel(tuple(cols), means, scales, tuple(float(w) for w in lr.coefficients.toArray()),
+                        float(lr.intercept))
+
+
+def fit_and_score(features: DataFrame) -> tuple[DataFrame, TurnoutModel]:
+    """Fit on the voters and return (VOTER_ID, probability) and the model."""
+    model = fit(features)
+    return model.score(features), model
