@@ -78,10 +78,18 @@ def _exact_number(c: Column) -> Column:
     return F.when(trimmed.rlike(NUMERAL_PATTERN), trimmed.try_cast(_EXACT_DECIMAL))
 
 
+# Plain integers short enough to fit a bigint take a direct cast; only
+# other numerals (fractions, exponents, very long digit runs) go through
+# the exact decimal.
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+
+
 def coerce_integer(c: Column | str) -> Column:
     """Whole-valued numerals as bigint ('12.0', '00501', '1e3', ' 7'); others null."""
+    trimmed = F.trim(_col(c))
     number = _exact_number(_col(c))
-    return F.when(number % 1 == 0, number.try_cast("bigint"))
+    return (F.when(trimmed.rlike(PLAIN_INTEGER_PATTERN), trimmed.try_cast("bigint"))
+            .when(number % 1 == 0, number.try_cast("bigint")))
 
 
 def coerce_float_text(c: Column | str) -> Column:

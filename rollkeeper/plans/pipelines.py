@@ -35,7 +35,7 @@ def drop_missing_keys(rows: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) ->
 
 def typed_extracts(raw: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
     """Landed extracts with keyless rows dropped and every column typed by name."""
-    return coerce_by_name(drop_missing_keys(raw, cfg), cfg)
+    return coerce_by_name(drop_missing_keys(tables.spread(raw), cfg), cfg)
 
 
 def extract(typed: DataFrame, extracted_on: dt.date | str) -> DataFrame:

@@ -33,7 +33,7 @@ DEFAULT_EXTRACT = dt.date(2023, 3, 6)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.extracts(spark, data_dir)
+    return tables.spread(tables.extracts(spark, data_dir))
 
 
 def _columns(raw: DataFrame) -> list[str]:

@@ -42,3 +42,11 @@ def surname_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_columns(raw_extracts: DataFrame) -> list[str]:
     """The register's known columns, in file order (all but the extract date)."""
     return [c for c in raw_extracts.columns if c != "extracted_on"]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has
+    cores (a landed table written as one large row group) before CPU-heavy
+    per-row work; large multi-file inputs pass through untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
