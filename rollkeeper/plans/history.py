@@ -103,13 +103,13 @@ class HistoryStore:
         """Every version of every voter."""
         return self._stored().drop(PARTITION_COLUMN)
 
-    def open_rows(self) -> DataFrame:
+    def open_rows(self, schema: StructType | None = None) -> DataFrame:
         """Open versions; reads only the open partition."""
-        return self._stored().where(F.col(PARTITION_COLUMN).isNull()).drop(PARTITION_COLUMN)
+        return self._stored(schema).where(F.col(PARTITION_COLUMN).isNull()).drop(PARTITION_COLUMN)
 
-    def closed_in(self, month: dt.date) -> DataFrame:
+    def closed_in(self, month: dt.date, schema: StructType | None = None) -> DataFrame:
         """Versions closed in one month; reads only that partition."""
-        return self._stored().where(F.col(PARTITION_COLUMN) == F.lit(month)).drop(PARTITION_COLUMN)
+        return self._stored(schema).where(F.col(PARTITION_COLUMN) == F.lit(month)).drop(PARTITION_COLUMN)
 
     # ---- running -------------------------------------------------------------
 
@@ -162,13 +162,19 @@ class HistoryStore:
             prev_total = 0
         else:
             kind = "incremental"
-            schema = self.schema()
+            schema = StructType.fromJson(json.loads(published[-1].schema_json))
             reject_new_columns(snapshot.columns, schema.fieldNames())
             aligned = align_to_target(snapshot, schema)
-            refuse_empty(aligned)
             dated = require_key(with_run_dates(aligned, run_date, cfg), key)
+            # The incoming snapshot is staged once: the step reads it twice
+            # (fingerprints, then the rows to insert), and a bad key fails
+            # here, before anything of the history is touched.
+            incoming = f"{self._staged(run_date)}/incoming"
+            dated.write.mode("overwrite").parquet(incoming)
+            dated = self.spark.read.schema(dated.schema).parquet(incoming)
+            refuse_empty(dated)
             close = closing_date(run_date)
-            rows = apply_step(self.open_rows(), dated, run_date, self.closed_in(close), key).rows
+            rows = apply_step(self.open_rows(schema), dated, run_date, self.closed_in(close, schema), key).rows
             prev_total = published[-1].total_after
         change = F.col("_change")
         observed = Observation(f"step_{run_date:%Y%m%d}")
