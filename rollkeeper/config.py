@@ -2,7 +2,7 @@
 
 Everything a job needs to know about the register lives in one frozen
 object, so that jobs take it as a parameter and tests can vary it.  The
-defaults describe the Colorado master voter list as the monthly job uses it.
+defaults describe the state master voter list as the monthly job uses it.
 """
 
 from __future__ import annotations

@@ -175,12 +175,17 @@ def register_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     rows; the distinct count is a two-phase aggregation on the value, so one
     column with many values spreads over tasks."""
     raw = _raw(spark, data_dir)
+    cols = _columns(raw)
+    flagged = raw.select("extracted_on", *[C.is_missing(c, CFG.missing_tokens).alias(f"_missing_{c}") for c in cols],
+                         *cols)
+    typed = C.coerce_by_name(flagged, CFG, passthrough=[f"_missing_{c}" for c in cols])
     cells = []
-    for c in _columns(raw):
-        missing = C.is_missing(c, CFG.missing_tokens)
-        typed = C.typed_cell(c, CFG).cast("string")
+    for c in cols:
+        missing = F.col(f"_missing_{c}")
+        value = F.col(c).cast("string")
         cells.append(F.struct(F.lit(c).alias("column_name"), missing.alias("missing"),
-                              (~missing & typed.isNull()).alias("invalid"), typed.alias("value")))
+                              (~missing & value.isNull()).alias("invalid"), value.alias("value")))
+    raw = typed
     long = raw.select("extracted_on", F.inline(F.array(*cells)))
     return (long.groupBy("extracted_on", "column_name")
             .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("missing"), 1)).alias("missing"),

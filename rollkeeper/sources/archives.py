@@ -6,7 +6,7 @@ a Spark job, one archive per task (a zip cannot be split); everything after
 it -- decoding, field counting, CSV parsing and the by-name stack of parts --
 is built-in Spark expressions.
 
-Only per-member metadata (the header of each member) reaches the driver: the
+Only per-member metadata (the header of each member) reaches the Spark driver: the
 output schema depends on the headers, so they have to be known to plan.
 """
 
