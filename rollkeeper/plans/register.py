@@ -363,3 +363,36 @@ FROM (SELECT VOTER_ID,
                                 coalesce(EFFECTIVE_DATE, DATE '0001-01-01')) END AS latest_action
       FROM ({TYPED_EXTRACTS_SQL}) WHERE extracted_on = DATE '2023-03-06')
 """
+
+
+def _enriched_sql(extracted_on: str) -> str:
+    cols = ", ".join(f"t.{c}" for c in REGISTER_COLUMNS)
+    return f"""
+SELECT {cols},
+       'PVG' || CAST(CASE WHEN t.REGISTRATION_DATE > DATE '2022-11-08' THEN 5 ELSE coalesce(h.g, 0) END AS VARCHAR) AS PVG,
+       'PVP' || CAST(CASE WHEN t.REGISTRATION_DATE > DATE '2022-11-08' THEN 5 ELSE coalesce(h.p, 0) END AS VARCHAR) AS PVP,
+       CASE WHEN 2023 - t.BIRTH_YEAR >= 62 THEN '>62' WHEN 2023 - t.BIRTH_YEAR >= 55 THEN '55-61'
+            WHEN 2023 - t.BIRTH_YEAR >= 45 THEN '45-54' WHEN 2023 - t.BIRTH_YEAR >= 35 THEN '35-44'
+            WHEN 2023 - t.BIRTH_YEAR >= 25 THEN '25-34' WHEN 2023 - t.BIRTH_YEAR >= 18 THEN '18-24' ELSE '0' END AS AGE_RANGE,
+       s.RACE
+FROM ({TYPED_EXTRACTS_SQL}) t
+LEFT JOIN ({PARTICIPATION_SQL}) h ON t.VOTER_ID = h.VOTER_ID
+LEFT JOIN ({SURNAME_CLASS_SQL}) s ON t.LAST_NAME = s.LAST_NAME
+WHERE t.extracted_on = DATE '{extracted_on}'
+"""
+
+
+# The 2023-03-06 extract enriched, validity dates empty.
+ENRICH_REGISTER_SNAPSHOT_SQL = (f"SELECT *, CAST(NULL AS DATE) AS VALID_FROM_DATE, CAST(NULL AS DATE) AS VALID_TO_DATE "
+                                f"FROM ({_enriched_sql('2023-03-06')})")
+
+# First load of the change history from the 2023-01-09 extract: versions
+# start at the latest non-null action date.
+SCD2_FIRST_LOAD_SQL = f"""
+SELECT *,
+       CASE WHEN coalesce(REGISTRATION_DATE, PARTY_AFFILIATION_DATE, EFFECTIVE_DATE) IS NULL THEN NULL
+            ELSE greatest(coalesce(REGISTRATION_DATE, DATE '0001-01-01'), coalesce(PARTY_AFFILIATION_DATE, DATE '0001-01-01'),
+                          coalesce(EFFECTIVE_DATE, DATE '0001-01-01')) END AS VALID_FROM_DATE,
+       CAST(NULL AS DATE) AS VALID_TO_DATE
+FROM ({_enriched_sql('2023-01-09')})
+"""

@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import pytest
 
-from rollkeeper.plans import register, votes
+from rollkeeper.plans import histories, register, votes
 
 CASES = {
     "turnout_by_election_county": (votes.turnout_by_election_county, votes.TURNOUT_BY_ELECTION_COUNTY_SQL),
@@ -40,6 +40,8 @@ CASES = {
     "classify_surnames": (register.classify_surnames, register.CLASSIFY_SURNAMES_SQL),
     "surname_class_per_voter": (register.surname_class_per_voter, register.SURNAME_CLASS_PER_VOTER_SQL),
     "valid_from_date": (register.valid_from_date, register.VALID_FROM_DATE_SQL),
+    "enrich_register_snapshot": (histories.enrich_register_snapshot, register.ENRICH_REGISTER_SNAPSHOT_SQL),
+    "scd2_first_load": (histories.scd2_first_load, register.SCD2_FIRST_LOAD_SQL),
 }
 
 
