@@ -396,3 +396,21 @@ SELECT *,
        CAST(NULL AS DATE) AS VALID_TO_DATE
 FROM ({_enriched_sql('2023-01-09')})
 """
+
+
+_PAYLOAD = ", ".join([*REGISTER_COLUMNS, "PVG", "PVP", "AGE_RANGE", "RACE"])
+
+# Open and closed versions per score and age band after the first load
+# (2023-01-09) and the monthly step for 2023-02-06, stated with set
+# differences (EXCEPT compares rows with nulls equal).
+SCORE_BAND_CROSSTAB_SQL = f"""
+WITH o AS ({_enriched_sql('2023-01-09')}),
+n AS ({_enriched_sql('2023-02-06')}),
+k AS (SELECT DISTINCT VOTER_ID FROM (SELECT {_PAYLOAD} FROM o EXCEPT SELECT {_PAYLOAD} FROM n)),
+still AS (SELECT * FROM o WHERE VOTER_ID NOT IN (SELECT VOTER_ID FROM k)),
+a AS (SELECT DISTINCT VOTER_ID FROM (SELECT {_PAYLOAD} FROM n EXCEPT SELECT {_PAYLOAD} FROM still)),
+h AS (SELECT PVG, AGE_RANGE, CASE WHEN VOTER_ID IN (SELECT VOTER_ID FROM k) THEN 'closed' ELSE 'open' END AS state FROM o
+      UNION ALL
+      SELECT PVG, AGE_RANGE, 'open' AS state FROM n WHERE VOTER_ID IN (SELECT VOTER_ID FROM a))
+SELECT state, PVG, AGE_RANGE, count(*) AS versions FROM h GROUP BY state, PVG, AGE_RANGE
+"""

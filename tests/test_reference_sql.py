@@ -42,6 +42,7 @@ CASES = {
     "valid_from_date": (register.valid_from_date, register.VALID_FROM_DATE_SQL),
     "enrich_register_snapshot": (histories.enrich_register_snapshot, register.ENRICH_REGISTER_SNAPSHOT_SQL),
     "scd2_first_load": (histories.scd2_first_load, register.SCD2_FIRST_LOAD_SQL),
+    "score_band_crosstab": (histories.score_band_crosstab, register.SCORE_BAND_CROSSTAB_SQL),
 }
 
 
