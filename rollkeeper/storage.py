@@ -1,23 +1,28 @@
 """Where jobs keep what they write, and the few file operations they need.
 
 Intermediate tables and the change history live under the shared folder
-the cluster names in ``spark.checkpoint.dir``; nothing is written to a
-machine-local temporary folder.  File operations go through Hadoop's
+the cluster names in ``spark.checkpoint.dir``.  Only a session that runs in
+one local process may leave it unset; it then gets a temporary folder.  File operations go through Hadoop's
 FileSystem so that they work on any store the cluster can read.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; jobs refuse to run without one."""
+    """The cluster's shared checkpoint folder; on a cluster, jobs refuse to run without one."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^,\]]*(,[^\]]*)?\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rollkeeper-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set: jobs need a shared folder to write to")
     return root.rstrip("/")
@@ -51,3 +56,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` under a work folder and read it back: cuts the lineage,
+    and later steps reread the table instead of computing it again."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
