@@ -123,7 +123,9 @@ def toxic_features(word_features: np.ndarray, document: np.ndarray, word: np.nda
     """Which features mark a word as toxic: those that occur in ``least_cover`` of
     the toxic texts, are toxic in ``least_share`` of their uses (both classes
     weighted equally), and whose log-likelihood ratio rules out chance."""
-    pairs = np.unique(document[:, None] * FEATURES + word_features[word], axis=None)
+    used = np.unique(document * len(word_features) + word)  # a word counts once in a text
+    doc, word = used // len(word_features), used % len(word_features)
+    pairs = np.unique(doc[:, None] * FEATURES + word_features[word], axis=None)
     feature, doc = pairs % FEATURES, pairs // FEATURES
     bad = np.bincount(feature[toxic[doc]], minlength=FEATURES).astype(float)
     good = np.bincount(feature[~toxic[doc]], minlength=FEATURES).astype(float)
