@@ -7,12 +7,23 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rows per Arrow batch, unless the session sets its own number: whole texts are
+#: long, and a batch is held several times over, in the JVM and in the worker.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 T = TypeVar("T")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small enough for whole texts, if it still has Spark's default."""
+    if spark.conf.get(_BATCH_SETTING) == "10000":
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+
+
 def kept_by_worker(shared: Broadcast, build: Callable[[], T]) -> T:
     """What ``build`` makes, once for each Python worker: a worker keeps the
     broadcast dict for its later tasks, and the object with it."""
@@ -38,5 +49,6 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = -1, rows: int =
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
     """(id, text) of ``docs``, and the id column's type."""
+    bound_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return source, source.schema["id"].dataType.simpleString()

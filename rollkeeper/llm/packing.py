@@ -18,6 +18,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from rollkeeper import storage
 from rollkeeper.llm.batches import id_and_text, kept_by_worker, text_slices
 
 #: Pieces ranked by one task at most, on average.
-RANKED_TOGETHER = 200_000
+RANKED_TOGETHER = 20_000
 
 #: How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,10 +46,8 @@ class ByteEncoder:
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.full = Tokenizer.from_str(tokenizer_json)
-        self.full.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer_json = tokenizer_json
         spec = json.loads(tokenizer_json)
         special = {t["content"] for t in spec["added_tokens"]}
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -57,6 +56,15 @@ class ByteEncoder:
         ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def full(self):
+        """The tokenizers library's encoder; takes much memory, and few texts need it."""
+        from tokenizers import Tokenizer
+
+        encoder = Tokenizer.from_str(self.tokenizer_json)
+        encoder.encode_special_tokens = True  # their strings in a text are ordinary text
+        return encoder
+
     def encode(self, text: str) -> np.ndarray:
         words = text.split()
         letters = sum(map(len, words))

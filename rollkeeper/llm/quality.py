@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.llm.batches import id_and_text, kept_by_worker, text_slices
+from rollkeeper.llm.batches import bound_batches, id_and_text, kept_by_worker, text_slices
 from rollkeeper.llm.samples import labelled_texts
 
 ROWS = 1 << 14
@@ -35,7 +35,7 @@ class WordRows(dict):
     """Word -> row of the vector table; remembers a bounded number of words."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
         row = self[word] = xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass")) % ROWS
         return row
@@ -76,6 +76,7 @@ def context_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used]), *map(pa.array, total[used].T.astype(np.float32))],
                                          names=names)
 
+    bound_batches(docs.sparkSession)
     parts = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(
         count, "row long, n long, " + ", ".join(f"{v} float" for v in names[2:]))
     sums = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in names[1:]]).toPandas()  # at most ROWS rows

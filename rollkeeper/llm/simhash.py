@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper import storage
+from rollkeeper.llm.batches import bound_batches
 from rollkeeper.operators.graph import linked_components
 
 BITS = 64
@@ -66,6 +67,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             found = np.fromiter((simhash(t.as_py() or b"", shingle_words) for t in batch.column(1)), dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["id", "fp"])
 
+    bound_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, fp long")
 

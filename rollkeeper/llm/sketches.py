@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.llm.batches import text_slices
+from rollkeeper.llm.batches import bound_batches, text_slices
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
@@ -56,6 +56,7 @@ def add_sketches(docs: DataFrame, text_cols: dict[str, str], size: int = SKETCH_
                         for c in text_cols]
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), *sketches], names=names)
 
+    bound_batches(docs.sparkSession)
     source = docs.select(*[c for c in docs.columns if c in kept or c in text_cols])
     first_text = source.columns.index(next(iter(text_cols)))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept]

@@ -202,7 +202,7 @@ class WordScores(dict):
         self.tagger = tagger
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
         score = self[word] = float(_log_odds(self.tagger.weights, np.array([features(word)]))[0])
         return score
