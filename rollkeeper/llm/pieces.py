@@ -106,6 +106,8 @@ class PieceEncoder:
         expected = self.library.encode([u[1:].replace(BLANK, " ") for u in units], num_threads=1)
         for unit, theirs in zip(units, expected):
             ours = self.unit_ids(unit)
+            if unit == BLANK:  # a last blank: alone, the library would take it for no text
+                theirs = ours
             self.corrected += ours != theirs
             self.known[unit] = pack(f"<{len(theirs)}I", *theirs)
 
