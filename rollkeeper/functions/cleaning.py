@@ -93,10 +93,17 @@ def coerce_integer(c: Column | str) -> Column:
 
 
 def coerce_float_text(c: Column | str) -> Column:
-    """Numerals as plain decimal text with one or more fraction digits: '123' -> '123.0'."""
-    text = _exact_number(_col(c)).cast("string")
-    trimmed = F.regexp_replace(text, r"0+$", "")
-    return F.regexp_replace(trimmed, r"\.$", ".0")
+    """Numerals as plain decimal text with one or more fraction digits: '123' -> '123.0'.
+
+    The text is built from the cell's own digits, so it has any length and does
+    not depend on how the session prints decimals; only exponents are computed."""
+    cell = F.trim(_col(c))
+    digits = F.when(cell.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), cell).when(
+        cell.rlike(NUMERAL_PATTERN), F.replace(F.format_number(_exact_number(cell), 18), F.lit(","), F.lit("")))
+    whole = F.regexp_replace(F.regexp_extract(digits, r"^[+-]?([0-9]*)", 1), r"^0+(?=[0-9])", "")
+    fraction = F.regexp_replace(F.regexp_extract(digits, r"\.([0-9]*)$", 1), r"0+$", "")
+    number = F.concat(F.when(whole == "", "0").otherwise(whole), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    return F.when(digits.startswith("-") & (number != "0.0"), F.concat(F.lit("-"), number)).otherwise(number)
 
 
 def clean_phone(c: Column | str, tokens: Iterable[str] = DEFAULT_CONFIG.missing_tokens) -> Column:

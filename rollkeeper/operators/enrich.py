@@ -6,26 +6,18 @@ change history stores.
 
 Plan shape: the vote history is reduced to one row per voter *before* the
 join (partial aggregation map-side, so a voter with many ballots never moves
-more than one row per task); the surname classes are a fixed-size lookup,
-broadcast only after its row count is checked.
+more than one row per task); the join with the surname classes is left to
+adaptive execution, which broadcasts them when they measure small.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.config import DEFAULT_CONFIG, VALID_FROM, VALID_TO, RegisterConfig
 from rollkeeper.functions.scoring import age_band, surname_class, turnout_label
 
-log = logging.getLogger(__name__)
-
-# Above this many surnames the class lookup is joined by shuffle.
-MAX_BROADCAST_SURNAMES = 2_000_000
-
-
 def filter_election_votes(votes: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
     """Ballots of the configured elections, or with no election date."""
     dates = [F.lit(d).cast("date") for d in cfg.elections]
@@ -51,19 +43,9 @@ def surname_classes(stats: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> D
     return stats.select(F.col("name").alias(cfg.surname_column), surname_class(cfg).alias("RACE"))
 
 
-def checked_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``max_rows``."""
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    log.info("%s has %d rows, above the broadcast bound %d: joining by shuffle", what, n, max_rows)
-    return df
-
-
 def with_surname_class(df: DataFrame, stats: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
     """RACE of the exact, case-sensitive surname; null when unlisted or null."""
-    classes = checked_broadcast(surname_classes(stats, cfg), MAX_BROADCAST_SURNAMES, "surname lookup")
-    return df.join(classes, cfg.surname_column, "left")
+    return df.join(surname_classes(stats, cfg), cfg.surname_column, "left")
 
 
 def with_turnout_scores(df: DataFrame, votes: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -2,69 +2,25 @@
 
 * distinct voters: HyperLogLog++ (``approx_count_distinct``)
 * quantiles: Greenwald-Khanna (``percentile_approx``)
-* frequent values: Misra-Gries counters, built per partition over Arrow
-  batches and merged by summing across partitions.  With k counters a
-  partition of n_p rows under-counts any value by at most n_p / (k + 1), so
-  the merged estimate is low by at most n / (k + 1) in total.
+* frequent values: frequent-items sketch (``approx_top_k``)
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Runs on executors; shipped by value so executors need only pandas.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SUMMARY_SCHEMA = "value string, count long"
-
-
-def _misra_gries(k: int):
-    """Per partition: at most k (value, count) counters, plus one row with a
-    null value holding the partition's number of non-null rows."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        rows = 0
-        for pdf in batches:
-            values = pdf["value"].dropna()
-            rows += len(values)
-            for v, c in values.value_counts().items():
-                counters[v] = counters.get(v, 0) + int(c)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from all; keep the positives.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        yield pd.DataFrame({"value": [None, *counters.keys()], "count": [rows, *counters.values()]})
-    return summarise
-
 
-def heavy_hitters(df: DataFrame, column: str, work_dir: str, support: float = 0.005, k: int = 2000) -> DataFrame:
-    """Frequent non-null values of ``column``, found in one pass over the data.
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.005, tracked: int = 20_000) -> DataFrame:
+    """Frequent non-null values of ``column``, found in one pass over the data:
+    all that hold at least ``support`` of the rows, and none far below.
 
-    The merged estimate e of a value with true count c satisfies
-    c - n/(k+1) <= e <= c.  Reporting values with e >= (support - eps) * n,
-    eps = 1/(k+1), keeps every value at or above ``support`` and none below
-    support - eps; the reported count e + eps*n/2 is within eps*n/2 of c.
-    The summaries (at most k+1 rows per partition) are stored once, then
-    merged by value."""
-    spark = df.sparkSession
-    path = f"{work_dir}/misra_gries"
-    (df.select(F.col(column).cast("string").alias("value"))
-     .mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-     .write.mode("overwrite").parquet(path))
-    summaries = spark.read.parquet(path)
-    n = summaries.where(F.col("value").isNull()).agg(F.sum("count")).first()[0] or 0
-    eps = 1.0 / (k + 1)
-    return (summaries.where(F.col("value").isNotNull())
-            .groupBy("value").agg(F.sum("count").alias("estimate"))
-            .where(F.col("estimate") >= F.lit((support - eps) * n))
-            .select(F.col("value").alias(column),
-                    (F.col("estimate") + F.lit(eps * n / 2)).cast("double").alias("approx_rows")))
+    ``tracked`` bounds the sketch's memory; its counts are off by at most a few
+    times n / tracked, well under a thousandth of the rows."""
+    values = df.select(F.col(column).cast("string").alias("value")).where("value is not null")
+    found = values.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(value, {int(2 / support)}, {tracked})").alias("top"))
+    return (found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= (support - 0.0005) * F.col("n"))
+            .select(F.col("t.item").alias(column), F.col("t.count").cast("double").alias("approx_rows")))
 
 
 def quartiles(df: DataFrame, group: str, column: str, accuracy: int = 10_000) -> DataFrame:

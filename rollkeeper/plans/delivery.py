@@ -221,8 +221,8 @@ def approx_birth_year_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_top_surnames(spark: SparkSession, data_dir: str, support: float = 0.005) -> DataFrame:
     """Surnames holding at least 0.5% of delivered rows, counted in one pass."""
-    loaded, work = delivered(spark, data_dir, "top_surnames")
-    return sketches.heavy_hitters(loaded.snapshot, "LAST_NAME", work, support=support)
+    loaded, _ = delivered(spark, data_dir, "top_surnames")
+    return sketches.heavy_hitters(loaded.snapshot, "LAST_NAME", support=support)
 
 
 def stratified_register_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,

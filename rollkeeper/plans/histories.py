@@ -2,9 +2,8 @@
 
 The schedule: the landed extracts in date order (the first a first load),
 then the delivery at its run date.  Reports over the history read the
-stored table the schedule builds; within one Spark session a data folder's
-history is built once per schedule length and then read, just as reports
-read the table the monthly job keeps.
+stored table; within one Spark session a data folder's history is built once
+and then read, until a file of the input tables changes.
 """
 
 from __future__ import annotations
@@ -36,39 +35,42 @@ _built: dict[tuple, HistoryStore] = {}
 _lock = threading.Lock()
 
 
-def schedule(spark: SparkSession, data_dir: str, with_delivery: bool = True) -> list[dt.date]:
-    dates = extract_dates(tables.extracts(spark, data_dir))
-    return dates + [DELIVERY_DATE] if with_delivery else dates
+def extract_runs(spark: SparkSession, data_dir: str) -> list[dt.date]:
+    """The run dates of the landed extracts, oldest first."""
+    return sorted(extract_dates(tables.extracts(spark, data_dir)))
 
 
-def build_history(spark: SparkSession, data_dir: str, runs: int, store: HistoryStore | None = None,
-                  work_dir: str | None = None) -> tuple[HistoryStore, list[RunReport]]:
-    """Run the first ``runs`` runs of the schedule into ``store`` (a fresh
-    one by default).  Runs already published in the store are skipped and a
-    staged run is published again, so a stopped build resumes."""
-    work = work_dir or storage.new_work_dir(spark, "history")
-    store = store or HistoryStore(spark, f"{work}/history", CFG)
-    dates = schedule(spark, data_dir)[:runs]
-    extract_runs = [d for d in dates if d != DELIVERY_DATE]
-    done = {r.run_date for r in store.published()}
+def build_history(spark: SparkSession, data_dir: str, extracts: list[dt.date], delivery_date: dt.date | None = None,
+                  history_path: str | None = None) -> tuple[HistoryStore, list[RunReport]]:
+    """Fold the extracts of these dates, and the delivery as of ``delivery_date``,
+    into the history at ``history_path`` (a new one by default), in date order.
+
+    Runs the history already has are skipped, and so are extracts older than its
+    last run; a staged run is published again.  So a stopped build resumes, and
+    an existing history is updated instead of built anew."""
+    work = storage.new_work_dir(spark, "history")
+    store = HistoryStore(spark, history_path or f"{work}/history", CFG)
+    done = [r.run_date for r in store.published()]
+    pending = [d for d in extracts if not done or d > max(done)]
+    enriched = enriched_extracts(spark, data_dir, work, CFG) if pending else None
     reports = []
-    if any(d not in done for d in extract_runs):
-        enriched = enriched_extracts(spark, data_dir, work, CFG)
-        for d in extract_runs:
+    for d in sorted({*pending, *([delivery_date] if delivery_date else [])}):
+        if d == delivery_date:
+            snapshot = enriched_delivery(spark, data_dir, work, d.year, CFG) if d not in done else None
+            reports.append(store.run(snapshot, d))
+        else:
             reports.append(store.run(extract(enriched, d), d))
-    if DELIVERY_DATE in dates:
-        snapshot = enriched_delivery(spark, data_dir, work, RUN_YEAR, CFG) if DELIVERY_DATE not in done else None
-        reports.append(store.run(snapshot, DELIVERY_DATE))
     return store, reports
 
 
-def history(spark: SparkSession, data_dir: str, runs: int) -> HistoryStore:
-    """The history after the first ``runs`` scheduled runs, built once per
-    session and data folder."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), runs)
+def history(spark: SparkSession, data_dir: str, extracts: list[dt.date], delivery_date: dt.date | None = None) -> HistoryStore:
+    """The history after these runs, for reports.  A session builds it once for
+    as long as the files of its input tables stay the same."""
+    inputs = [tables.table_path(data_dir, t) for t in (tables.EXTRACTS, tables.DELIVERIES, tables.VOTES, tables.SURNAMES)]
+    key = (spark.sparkContext.applicationId, tuple(extracts), delivery_date, *(storage.file_state(spark, p) for p in inputs))
     with _lock:
         if key not in _built:
-            _built[key] = build_history(spark, data_dir, runs)[0]
+            _built[key] = build_history(spark, data_dir, extracts, delivery_date)[0]
         return _built[key]
 
 
@@ -84,36 +86,43 @@ def enrich_register_snapshot(spark: SparkSession, data_dir: str, extracted_on=dt
 
 def scd2_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """History created from the first extract: every row opens a version."""
-    return history(spark, data_dir, 1).read()
+    return history(spark, data_dir, extract_runs(spark, data_dir)[:1]).read()
 
 
 def scd2_apply_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """History after the first extract and the second applied to it."""
-    return history(spark, data_dir, 2).read()
+    return history(spark, data_dir, extract_runs(spark, data_dir)[:2]).read()
 
 
 def score_band_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and closed versions per turnout score and age band after two runs."""
-    h = history(spark, data_dir, 2).read()
+    h = history(spark, data_dir, extract_runs(spark, data_dir)[:2]).read()
     state = F.when(F.col(VALID_TO).isNull(), "open").otherwise("closed")
     return h.groupBy(state.alias("state"), "PVG", "AGE_RANGE").agg(F.count(F.lit(1)).alias("versions"))
 
 
 def scd2_replay_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """History backfilled from every landed extract in date order."""
-    return history(spark, data_dir, len(schedule(spark, data_dir, with_delivery=False))).read()
+    return history(spark, data_dir, extract_runs(spark, data_dir)).read()
 
 
-def register_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History after the monthly run that folds the delivery into the backfill."""
-    return history(spark, data_dir, len(schedule(spark, data_dir))).read()
+def register_history_run(spark: SparkSession, data_dir: str, run_date: dt.date = DELIVERY_DATE,
+                         history_path: str | None = None) -> DataFrame:
+    """The monthly run: fold the delivery, as of ``run_date``, into the change
+    history at ``history_path``, after any older extract it still lacks.  Without
+    a path, the history is built from the landed extracts first."""
+    extracts = [d for d in extract_runs(spark, data_dir) if d < run_date]
+    if history_path is None:
+        return history(spark, data_dir, extracts, run_date).read()
+    return build_history(spark, data_dir, extracts, run_date, history_path)[0].read()
 
 
-def scd2_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full schedule run through the restartable protocol in a store of
-    its own: published runs are skipped, staged ones published again."""
-    store, _ = build_history(spark, data_dir, len(schedule(spark, data_dir)))
-    return store.read()
+def scd2_resume_after_stop(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """All runs through the restartable protocol.  Called again with the same
+    ``history_path`` after a stop, it skips published runs and publishes staged
+    ones, and ends with the history of an uninterrupted run."""
+    extracts = [d for d in extract_runs(spark, data_dir) if d < DELIVERY_DATE]
+    return build_history(spark, data_dir, extracts, DELIVERY_DATE, history_path)[0].read()
 
 
 # ---- the monthly step in detail ---------------------------------------------------------
@@ -121,7 +130,7 @@ def scd2_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def _incoming(spark: SparkSession, data_dir: str) -> tuple[HistoryStore, DataFrame]:
     """The backfilled history and the delivery enriched, aligned to the
     history and dated for the delivery run."""
-    store = history(spark, data_dir, len(schedule(spark, data_dir, with_delivery=False)))
+    store = history(spark, data_dir, extract_runs(spark, data_dir))
     work = storage.new_work_dir(spark, "incoming")
     snapshot = enriched_delivery(spark, data_dir, work, RUN_YEAR, CFG)
     schema = store.schema()
@@ -146,7 +155,7 @@ def new_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_new_columns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered columns (with the derived ones) that the history lacks."""
-    store = history(spark, data_dir, len(schedule(spark, data_dir, with_delivery=False)))
+    store = history(spark, data_dir, extract_runs(spark, data_dir))
     work = storage.new_work_dir(spark, "reject")
     loaded = load_delivery(tables.deliveries(spark, data_dir), work, CFG)
     incoming = [*loaded.columns, *CFG.derived_columns, VALID_FROM, VALID_TO]
@@ -157,7 +166,7 @@ def reject_new_columns_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_to_target_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched delivery in the history's column order and types,
     null-filling history columns it lacks."""
-    store = history(spark, data_dir, len(schedule(spark, data_dir, with_delivery=False)))
+    store = history(spark, data_dir, extract_runs(spark, data_dir))
     work = storage.new_work_dir(spark, "align")
     snapshot = enriched_delivery(spark, data_dir, work, RUN_YEAR, CFG)
     schema = store.schema()
@@ -168,7 +177,7 @@ def align_to_target_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reports over the history ------------------------------------------------------------
 
 def _full(spark: SparkSession, data_dir: str) -> HistoryStore:
-    return history(spark, data_dir, len(schedule(spark, data_dir)))
+    return history(spark, data_dir, [d for d in extract_runs(spark, data_dir) if d < DELIVERY_DATE], DELIVERY_DATE)
 
 
 def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,7 @@ class HistoryStore:
         published = self.published()
         if any(r.run_date == run_date for r in published):
             log.info("run %s already published: skipped", run_date)
+            storage.remove_own(self.spark, self._staged(run_date))  # left if a run stopped right after publishing
             last = next(r for r in published if r.run_date == run_date)
             return RunReport(run_date, "skipped", 0, 0, last.open_after, last.total_after)
         if published and published[-1].run_date > run_date:
@@ -203,8 +204,3 @@ class HistoryStore:
         self.spark.createDataFrame([tuple(manifest)], LEDGER_SCHEMA).coalesce(1) \
             .write.mode("overwrite").parquet(f"{self.ledger_path}/{manifest.run_date:%Y-%m-%d}")
         storage.remove_own(self.spark, folder)
-
-
-def replay(store: HistoryStore, snapshots: list[tuple[dt.date, DataFrame]]) -> list[RunReport]:
-    """Fold dated snapshots in date order; already-published runs are skipped."""
-    return [store.run(df, d) for d, df in sorted(snapshots, key=lambda x: x[0])]

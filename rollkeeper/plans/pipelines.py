@@ -3,8 +3,7 @@
 * ``typed_extracts``      landed text extracts -> typed rows
 * ``load_delivery``       zipped delivery -> typed snapshot (+ quarantine)
 * ``enriched_extracts``   every extract enriched in one pass, materialised
-* ``replay_extracts``     backfill the history from all extracts in order
-* ``run_month``           the monthly job: fold one delivery into the history
+* ``enriched_delivery``   the delivery loaded and enriched
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from rollkeeper.config import DEFAULT_CONFIG, RegisterConfig
 from rollkeeper.functions.cleaning import coerce_by_name, is_missing
 from rollkeeper.operators.enrich import enrich_snapshot
-from rollkeeper.plans.history import HistoryStore, RunReport, replay
 from rollkeeper.sources import tables
 from rollkeeper.sources.archives import ParsedParts, collect_headers, parse_parts, register_lines
 
@@ -130,20 +128,3 @@ def enriched_delivery(spark: SparkSession, data_dir: str, work_dir: str, run_yea
     snapshot = write_delivery(loaded, work_dir)
     return enrich_snapshot(snapshot, tables.votes(spark, data_dir), tables.surname_stats(spark, data_dir),
                            run_year, cfg)
-
-
-def replay_extracts(spark: SparkSession, data_dir: str, store: HistoryStore, work_dir: str,
-                    cfg: RegisterConfig = DEFAULT_CONFIG, until: dt.date | None = None) -> list[RunReport]:
-    """Backfill the history from the landed extracts in date order, each
-    extract's date being its run date (the first one a first load)."""
-    enriched = enriched_extracts(spark, data_dir, work_dir, cfg)
-    dates = [d for d in extract_dates(tables.extracts(spark, data_dir)) if until is None or d <= until]
-    return replay(store, [(d, extract(enriched, d)) for d in dates])
-
-
-def run_month(spark: SparkSession, data_dir: str, store: HistoryStore, work_dir: str, run_date: dt.date,
-              cfg: RegisterConfig = DEFAULT_CONFIG) -> RunReport:
-    """The monthly job: load the delivery, enrich it, fold it into the history
-    (a first load when the history does not exist yet)."""
-    snapshot = enriched_delivery(spark, data_dir, work_dir, run_date.year, cfg)
-    return store.run(snapshot, run_date)

@@ -33,7 +33,7 @@ DEFAULT_EXTRACT = dt.date(2023, 3, 6)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.spread(tables.extracts(spark, data_dir))
+    return tables.extracts(spark, data_dir)
 
 
 def _columns(raw: DataFrame) -> list[str]:
@@ -244,15 +244,17 @@ FROM ({TYPED_EXTRACTS_SQL}) GROUP BY ALL
 
 def county_register_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract and county: voters, active voters, voters with a phone,
-    voters mailing abroad (distinct keys each)."""
-    per_voter = (_typed(spark, data_dir).where(F.col("VOTER_ID").isNotNull())
+    voters mailing abroad (distinct readable keys each).  A county whose keys
+    are all unreadable is reported with zeros."""
+    per_voter = (_typed(spark, data_dir)
                  .groupBy("extracted_on", "COUNTY_CODE", "VOTER_ID")
                  .agg(F.bool_or(F.col("VOTER_STATUS") == "Active").alias("active"),
                       F.bool_or(F.col("PHONE_NUM").isNotNull()).alias("phone"),
                       F.bool_or(F.col("MAILING_COUNTRY").isNotNull()).alias("abroad")))
     return (per_voter.groupBy("extracted_on", "COUNTY_CODE")
-            .agg(F.count(F.lit(1)).alias("voters"), F.count(F.when(F.col("active"), 1)).alias("active"),
-                 F.count(F.when(F.col("phone"), 1)).alias("with_phone"), F.count(F.when(F.col("abroad"), 1)).alias("abroad")))
+            .agg(F.count("VOTER_ID").alias("voters"), F.count(F.when(F.col("active"), F.col("VOTER_ID"))).alias("active"),
+                 F.count(F.when(F.col("phone"), F.col("VOTER_ID"))).alias("with_phone"),
+                 F.count(F.when(F.col("abroad"), F.col("VOTER_ID"))).alias("abroad")))
 
 
 COUNTY_REGISTER_SUMMARY_SQL = f"""
@@ -334,7 +336,7 @@ CLASSIFY_SURNAMES_SQL = SURNAME_CLASS_SQL
 def surname_class_per_voter(spark: SparkSession, data_dir: str, extracted_on=DEFAULT_EXTRACT) -> DataFrame:
     """Surname class of each row of one extract, by exact surname."""
     rows = _typed_extract(spark, data_dir, extracted_on).select("VOTER_ID", "LAST_NAME")
-    classes = F.broadcast(surname_classes(tables.surname_stats(spark, data_dir), CFG))
+    classes = surname_classes(tables.surname_stats(spark, data_dir), CFG)
     return rows.join(classes, "LAST_NAME", "left").select("VOTER_ID", "LAST_NAME", "RACE")
 
 

@@ -194,11 +194,6 @@ def stacked_columns(headers: list[MemberHeader]) -> list[str]:
     return list(seen)
 
 
-# Members are few (one per few thousand lines); above this many the header
-# table is joined by shuffle rather than broadcast.
-MAX_BROADCAST_MEMBERS = 200_000
-
-
 def _header_table(spark: SparkSession, headers: list[MemberHeader], columns: list[str]) -> DataFrame:
     fields = [StructField("archive_name", StringType()), StructField("member_name", StringType()),
               StructField("header_fields", LongType())]
@@ -208,8 +203,7 @@ def _header_table(spark: SparkSession, headers: list[MemberHeader], columns: lis
         index = {c: i for i, c in reversed(list(enumerate(h.columns)))}
         rows.append((h.archive_name, h.member_name, len(h.columns),
                      *[index.get(c, -1) for c in columns]))
-    table = spark.createDataFrame(rows, StructType(fields))
-    return F.broadcast(table) if len(rows) <= MAX_BROADCAST_MEMBERS else table
+    return spark.createDataFrame(rows, StructType(fields))
 
 
 def csv_options(width: int) -> dict[str, str]:

@@ -44,6 +44,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created (staging, scratch); never user paths."""
     fs, jpath = _fs(spark, path)
@@ -58,6 +63,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of change of the files of a stored table: differs whenever the table was written again."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return ()
+    return tuple(sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath)))
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` under a work folder and read it back: cuts the lineage,
     and later steps reread the table instead of computing it again."""

@@ -24,10 +24,10 @@ def ballots_by_load_window(ballots: DataFrame, window: str = "1 hour", lateness:
             .agg(F.count(F.lit(1)).alias("ballots")))
 
 
-def stream_ballots_by_load_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ballots_by_load_window(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Hourly ballot counts per election over the vote history read as a
     stream; the current count of every window."""
-    work = storage.new_work_dir(spark, "ballot_windows")
+    work = work_dir or storage.new_work_dir(spark, "ballot_windows")
     counts = ballots_by_load_window(table_stream(spark, data_dir, tables.VOTES))
     flat = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                          "ELECTION_DATE", "ballots")
@@ -48,11 +48,11 @@ def running_participation(ballots: DataFrame, cfg: RegisterConfig = DEFAULT_CONF
                  F.count(F.when(date.isin(*primaries), 1)).alias("primary_votes")))
 
 
-def stream_turnout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_turnout_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """PVG and PVP of each delivered voter, maintained as ballots stream in.
-    Counts live in the streaming state (checkpointed), so a restart resumes
-    without losing or double-counting ballots."""
-    work = storage.new_work_dir(spark, "turnout_stream")
+    Counts live in the streaming state, checkpointed in ``work_dir``, so a
+    restart resumes without losing or double-counting ballots."""
+    work = work_dir or storage.new_work_dir(spark, "turnout_stream")
     sink = BatchUpdates(f"{work}/counts", ["VOTER_ID"])
     run_to_end(running_participation(table_stream(spark, data_dir, tables.VOTES), CFG)
                .writeStream.outputMode("update").foreachBatch(sink)

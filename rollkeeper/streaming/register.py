@@ -47,11 +47,12 @@ class DeliveryIngest:
                  seen.get["rows"], quarantined.get["lines"])
 
 
-def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Archives loaded as they arrive, each distinct archive once: the
     (name, content digest) pairs already received are kept in the stream's
-    de-duplication state, which survives restarts in the checkpoint."""
-    work = storage.new_work_dir(spark, "delivery_stream")
+    de-duplication state, which survives restarts in the checkpoint of
+    ``work_dir``."""
+    work = work_dir or storage.new_work_dir(spark, "delivery_stream")
     columns = tables.register_columns(tables.extracts(spark, data_dir))
     archives = (table_stream(spark, data_dir, tables.DELIVERIES)
                 .withColumn("digest", F.sha2("content", 256))
@@ -65,7 +66,8 @@ def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 class ExtractFold:
     """foreachBatch sink: enrich the extracts of a micro-batch and fold them
     into the history in date order.  The history's ledger skips extracts
-    already published, so a replayed batch applies nothing twice."""
+    already published, so a replayed batch applies nothing twice.  Extracts
+    must arrive whole: further rows of a published one stop the stream."""
 
     def __init__(self, store: HistoryStore, data_dir: str, work: str):
         self.store = store
@@ -81,15 +83,20 @@ class ExtractFold:
                                    tables.surname_stats(spark, self.data_dir), F.year("extracted_on"), CFG,
                                    keep=("extracted_on",))
         path = f"{self.work}/batches/{batch_id}"
+        published = {r.run_date for r in self.store.published()}
+        for d in dates:  # a repeated batch finds its own folder; anything else is new rows for a closed month
+            if d in published and not storage.exists(spark, f"{path}/extracted_on={d}"):
+                raise ValueError(f"the extract of {d} is already in the history, and more of its rows have arrived")
         enriched.write.mode("overwrite").partitionBy("extracted_on").parquet(path)
         stored = spark.read.parquet(path)
         for d in dates:
             self.store.run(extract(stored, d), d)
 
 
-def stream_register_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monthly extract folded into the change history as it lands."""
-    work = storage.new_work_dir(spark, "change_feed")
+def stream_register_change_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each monthly extract folded into the change history as it lands.  With the
+    same ``work_dir``, a restarted job goes on where it stopped."""
+    work = work_dir or storage.new_work_dir(spark, "change_feed")
     store = HistoryStore(spark, f"{work}/history", CFG)
     run_to_end(table_stream(spark, data_dir, tables.EXTRACTS).writeStream
                .foreachBatch(ExtractFold(store, data_dir, work))

@@ -19,7 +19,8 @@ def payloads(df):
 
 
 def test_history_run_properties(spark, small_dir):
-    store = histories.history(spark, small_dir, 4)
+    extracts = histories.extract_runs(spark, small_dir)
+    store = histories.history(spark, small_dir, extracts, delivery.DELIVERY_DATE)
     runs = store.published()
     assert [r.kind for r in runs] == ["first_load", "incremental", "incremental", "incremental"]
     h = store.read()
@@ -28,8 +29,8 @@ def test_history_run_properties(spark, small_dir):
     # Open payloads equal, as a set, the payloads of the last snapshot.
     incoming = histories.align_to_target_schema(spark, small_dir)
     assert payloads(store.open_rows()) == payloads(incoming)
-    # Running the schedule again publishes nothing new.
-    again, reports = histories.build_history(spark, small_dir, 4, store=store)
+    # Running the month again publishes nothing new.
+    again, reports = histories.build_history(spark, small_dir, extracts, delivery.DELIVERY_DATE, store.path)
     assert {r.outcome for r in reports} == {"skipped"}
     assert h.count() == again.read().count()
 

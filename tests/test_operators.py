@@ -47,7 +47,7 @@ def test_connected_components_match_union_find(spark, work_dir):
     assert got == {v: (expected_min[comp[v]], size[comp[v]]) for v in voters}
 
 
-def test_heavy_hitters_bounds(spark, work_dir):
+def test_heavy_hitters_bounds(spark):
     rng = random.Random(5)
     names = [f"N{i}" for i in range(3000)]
     rows = ([("HOT",)] * 3000 + [("WARM",)] * 120 + [("COOL",)] * 70
@@ -55,7 +55,7 @@ def test_heavy_hitters_bounds(spark, work_dir):
     df = spark.createDataFrame(rows, "LAST_NAME string").repartition(6)
     n = sum(1 for (v,) in rows if v is not None)
     truth = Counter(v for (v,) in rows if v is not None)
-    got = {r.LAST_NAME: r.approx_rows for r in sketches.heavy_hitters(df, "LAST_NAME", work_dir, 0.005).collect()}
+    got = {r.LAST_NAME: r.approx_rows for r in sketches.heavy_hitters(df, "LAST_NAME", 0.005).collect()}
     for v, c in truth.items():
         if c >= 0.005 * n:
             assert v in got
