@@ -59,12 +59,12 @@ def scan_matching_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every member of every distinct archive, raw bytes."""
-    return member_lines(tables.deliveries(spark, data_dir))
+    return member_lines(tables.deliveries(spark, data_dir)).drop("header")
 
 
 def decode_member_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register members' lines decoded from code page 437."""
-    return _lines(spark, data_dir, "decode")[0]
+    return _lines(spark, data_dir, "decode")[0].drop("header")
 
 
 def quarantine_overlong_lines(spark: SparkSession, data_dir: str) -> DataFrame:

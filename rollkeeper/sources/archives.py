@@ -13,6 +13,7 @@ output schema depends on the headers, so they have to be known to plan.
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import logging
 import zipfile
@@ -40,6 +41,7 @@ MEMBER_LINE_SCHEMA = StructType([
     StructField("member_name", StringType()),
     StructField("line_no", LongType()),
     StructField("line", BinaryType()),
+    StructField("header", StringType()),  # digest of the member's first line
 ])
 
 MEMBER_SCHEMA = StructType([
@@ -90,33 +92,36 @@ def _split_lines(fh) -> Iterator[list[bytes]]:
         yield [rest[:-1] if rest.endswith(b"\r") else rest]
 
 
-def _expand_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _expand_archives(batches: Iterator[pd.DataFrame], token: str = "") -> Iterator[pd.DataFrame]:
+    """Lines of the members whose name carries ``token`` in any case."""
     for pdf in batches:
         for archive, content in zip(pdf["archive_name"], pdf["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 for info in zf.infolist():
-                    if info.is_dir():
+                    if info.is_dir() or token.lower() not in info.filename.lower():
                         continue
-                    line_no = 0
+                    line_no, header = 0, ""
                     pending: list[bytes] = []
                     with zf.open(info) as fh:
                         for lines in _split_lines(fh):
+                            header = header or hashlib.md5(lines[0] if lines else b"").hexdigest()
                             pending.extend(lines)
                             while len(pending) >= _ROWS_PER_BATCH:
                                 chunk, pending = pending[:_ROWS_PER_BATCH], pending[_ROWS_PER_BATCH:]
-                                yield _line_frame(archive, info.filename, line_no, chunk)
+                                yield _line_frame(archive, info.filename, line_no, chunk, header)
                                 line_no += len(chunk)
                     if pending:
-                        yield _line_frame(archive, info.filename, line_no, pending)
+                        yield _line_frame(archive, info.filename, line_no, pending, header)
 
 
-def _line_frame(archive: str, member: str, first: int, lines: list[bytes]) -> pd.DataFrame:
+def _line_frame(archive: str, member: str, first: int, lines: list[bytes], header: str) -> pd.DataFrame:
     n = len(lines)
     return pd.DataFrame({
         "archive_name": [archive] * n,
         "member_name": [member] * n,
         "line_no": pd.RangeIndex(first + 1, first + n + 1, dtype="int64"),
         "line": lines,
+        "header": [header] * n,
     })
 
 
@@ -140,10 +145,13 @@ def is_register_member(cfg: RegisterConfig = DEFAULT_CONFIG) -> Column:
     return F.lower(F.col("member_name")).contains(cfg.member_token.lower())
 
 
-def member_lines(deliveries: DataFrame) -> DataFrame:
-    """Every line of every member of every distinct archive, as raw bytes,
-    numbered from 1 within its member; header lines included."""
-    return distinct_archives(deliveries).mapInPandas(_expand_archives, MEMBER_LINE_SCHEMA)
+def member_lines(deliveries: DataFrame, token: str = "") -> DataFrame:
+    """Every line of every member (whose name carries ``token``) of every
+    distinct archive, as raw bytes, numbered from 1 within its member; header
+    lines included.  ``header`` tells which header a line belongs to."""
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _expand_archives(batches, token)
+    return distinct_archives(deliveries).mapInPandas(expand, MEMBER_LINE_SCHEMA)
 
 
 def decode_cp437(binary: Column) -> Column:
@@ -154,9 +162,8 @@ def decode_cp437(binary: Column) -> Column:
 
 def register_lines(deliveries: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
     """Decoded lines of the register members (name carries the token)."""
-    return (member_lines(deliveries)
-            .where(is_register_member(cfg))
-            .select("archive_name", "member_name", "line_no", decode_cp437(F.col("line")).alias("line")))
+    return (member_lines(deliveries, cfg.member_token)
+            .select("archive_name", "member_name", "line_no", decode_cp437(F.col("line")).alias("line"), "header"))
 
 
 def field_count(line: Column) -> Column:
@@ -167,8 +174,7 @@ def field_count(line: Column) -> Column:
 
 @dataclass(frozen=True)
 class MemberHeader:
-    archive_name: str
-    member_name: str
+    header: str
     columns: tuple[str, ...]
 
 
@@ -177,12 +183,11 @@ def parse_header(text: str) -> tuple[str, ...]:
 
 
 def collect_headers(lines: DataFrame) -> list[MemberHeader]:
-    """Headers of all members, in member-name order (small: one per member)."""
-    rows = (lines.where(F.col("line_no") == 1)
-            .select("archive_name", "member_name", "line")
-            .collect())
-    headers = [MemberHeader(r.archive_name, r.member_name, parse_header(r.line or "")) for r in rows]
-    return sorted(headers, key=lambda h: (h.member_name, h.archive_name))
+    """The distinct headers, by the name of the first member that has them.
+    Members share a few headers, however many members there are."""
+    rows = (lines.where(F.col("line_no") == 1).groupBy("header")
+            .agg(F.min(F.struct("member_name", "archive_name", "line")).alias("first")).collect())
+    return [MemberHeader(r.header, parse_header(r.first.line or "")) for r in sorted(rows, key=lambda r: r.first[:2])]
 
 
 def stacked_columns(headers: list[MemberHeader]) -> list[str]:
@@ -195,14 +200,12 @@ def stacked_columns(headers: list[MemberHeader]) -> list[str]:
 
 
 def _header_table(spark: SparkSession, headers: list[MemberHeader], columns: list[str]) -> DataFrame:
-    fields = [StructField("archive_name", StringType()), StructField("member_name", StringType()),
-              StructField("header_fields", LongType())]
+    fields = [StructField("header", StringType()), StructField("header_fields", LongType())]
     fields += [StructField(f"_pos{i}", LongType()) for i in range(len(columns))]
     rows = []
     for h in headers:
         index = {c: i for i, c in reversed(list(enumerate(h.columns)))}
-        rows.append((h.archive_name, h.member_name, len(h.columns),
-                     *[index.get(c, -1) for c in columns]))
+        rows.append((h.header, len(h.columns), *[index.get(c, -1) for c in columns]))
     return spark.createDataFrame(rows, StructType(fields))
 
 
@@ -240,7 +243,7 @@ def parse_parts(lines: DataFrame, headers: list[MemberHeader] | None = None) ->
     header_table = _header_table(spark, headers, columns)
     positional = ", ".join(f"_c{i} STRING" for i in range(width))
     data = (lines.where(F.col("line_no") > 1)
-            .join(header_table, ["archive_name", "member_name"])
+            .join(header_table, "header")
             .withColumn("fields", field_count(F.col("line"))))
     quarantined = (data.where(F.col("fields") > F.col("header_fields"))
                    .select("archive_name", "member_name", "line_no", "fields", "header_fields", "line"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollkeeper.plans.pipelines import load_delivery
-from rollkeeper.sources.archives import archive_members, member_lines, register_lines
+from rollkeeper.sources.archives import archive_members, member_lines, parse_parts, register_lines
 
 
 def zip_bytes(members: dict[str, bytes]) -> bytes:
@@ -97,3 +97,18 @@ def test_delivery_table_loads_in_full(spark, small_dir, work_dir):
     assert snap.where(F.col("VOTER_ID").isNull()).count() == 0
     assert set(snap.columns) >= {"VOTER_ID", "LAST_NAME", "SPL_ID", "PARTY_AFFILIATION_DATE"}
     assert loaded.quarantined.count() > 0
+
+
+def test_two_archives_of_one_name_load_each_line_once(spark):
+    def archive(text):  # made-up register lines
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as zf:
+            zf.writestr("EX-003_Master_Voter_List_Part1.txt", text)
+        return bytearray(buffer.getvalue())
+
+    day = dt.datetime(2023, 4, 10)
+    deliveries = spark.createDataFrame(
+        [("a.zip", day, archive("VOTER_ID,PARTY\r\n1,A\r\n2,B\r\n")), ("a.zip", day, archive("PARTY,VOTER_ID\r\nC,3\r\n"))],
+        "archive_name string, received_at timestamp, content binary")
+    rows = parse_parts(register_lines(deliveries)).rows.select("VOTER_ID", "PARTY").collect()
+    assert sorted(map(tuple, rows)) == [("1", "A"), ("2", "B"), ("3", "C")]
