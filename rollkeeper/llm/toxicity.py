@@ -29,7 +29,7 @@ from rollkeeper.llm.samples import labelled_texts
 FEATURES = 1 << 18
 BEGINNINGS = (3, 4, 5, 6)
 #: A longer sentence goes on in a new chain.
-LONGEST_CHAIN = 64
+LONGEST_CHAIN = 32
 _TOKENS = re.compile(r"[^\W\d_]+|[.!?\n]")
 _STOPS = frozenset(".!?\n")
 
