@@ -73,6 +73,7 @@ class HistoryStore:
         self.data_path = f"{self.path}/data"
         self.ledger_path = f"{self.path}/_runs"
         self.staging_path = f"{self.path}/_staging"
+        self._staged_here: set[str] = set()
 
     # ---- reading -----------------------------------------------------------
 
@@ -119,7 +120,6 @@ class HistoryStore:
         published = self.published()
         if any(r.run_date == run_date for r in published):
             log.info("run %s already published: skipped", run_date)
-            storage.remove_own(self.spark, self._staged(run_date))  # left if a run stopped right after publishing
             last = next(r for r in published if r.run_date == run_date)
             return RunReport(run_date, "skipped", 0, 0, last.open_after, last.total_after)
         if published and published[-1].run_date > run_date:
@@ -153,6 +153,8 @@ class HistoryStore:
     def _stage(self, snapshot: DataFrame, run_date: dt.date, published: list):
         cfg = self.cfg
         key = cfg.key
+        if not storage.exists(self.spark, self._staged(run_date)):
+            self._staged_here.add(self._staged(run_date))
         if not published:
             kind = "first_load"
             schema = snapshot.schema
@@ -203,4 +205,5 @@ class HistoryStore:
          .partitionBy(PARTITION_COLUMN).parquet(self.data_path))
         self.spark.createDataFrame([tuple(manifest)], LEDGER_SCHEMA).coalesce(1) \
             .write.mode("overwrite").parquet(f"{self.ledger_path}/{manifest.run_date:%Y-%m-%d}")
-        storage.remove_own(self.spark, folder)
+        if folder in self._staged_here:  # what a stopped run left is not this run's to delete
+            storage.remove_own(self.spark, folder)

@@ -70,16 +70,16 @@ def test_an_existing_history_is_updated_month_by_month(spark, test_data_root, la
     assert store.published()[-1].closed > 0 and store.published()[-1].added > 0
 
 
-def test_staging_left_by_a_stop_after_publishing_is_removed(spark, work_dir):
+def test_a_run_removes_its_own_staging_only(spark, work_dir):
     store = histories.HistoryStore(spark, f"{work_dir}/history")
-    day = dt.date(2023, 2, 15)
     snapshot = spark.createDataFrame([(1, "A", None, None, None, None, None)],
                                      "VOTER_ID long, PARTY string, REGISTRATION_DATE date, PARTY_AFFILIATION_DATE date, "
                                      "EFFECTIVE_DATE date, VALID_FROM_DATE date, VALID_TO_DATE date")
-    store.run(snapshot, day)
-    snapshot.write.parquet(f"{store.staging_path}/2023-02-15/rows")
-    assert store.run(snapshot, day).outcome == "skipped"
+    store.run(snapshot, dt.date(2023, 2, 15))
     assert storage.list_names(spark, store.staging_path) == []
+    store.stage(snapshot, dt.date(2023, 3, 15))  # then the job stops, and a new one takes over
+    assert histories.HistoryStore(spark, store.path).run(snapshot, dt.date(2023, 3, 15)).outcome == "resumed"
+    assert storage.list_names(spark, store.staging_path) == ["2023-03-15"]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
