@@ -83,7 +83,7 @@ def unlisted_surname_classes(surnames: DataFrame, stats: DataFrame,
 
     folded = (listed.withColumn("fold", fold_name(F.col("name")))
               .groupBy("fold").agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("similar"),
-                                   *[F.first(c).alias(c) for _, c in cfg.surname_classes]))
+                                   *[F.min_by(c, "name").alias(c) for _, c in cfg.surname_classes]))
     by_code = (listed.withColumn("code", F.soundex(F.col("name")))
                .groupBy("code")
                .agg(F.count(F.lit(1)).alias("similar"),

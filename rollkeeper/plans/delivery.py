@@ -9,7 +9,7 @@ expressions only.
 from __future__ import annotations
 
 import datetime as dt
-import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +27,9 @@ from rollkeeper.operators.schema import schema_table
 from rollkeeper.plans.pipelines import (
     PROVENANCE, LoadedDelivery, land_register_lines, load_delivery, write_delivery)
 from rollkeeper.sources import tables
-from rollkeeper.sources.archives import archive_members, collect_headers, member_lines, parse_parts, schema_drift
+from rollkeeper.sources.archives import (
+    archive_members, collect_headers, header_lines, member_lines, parse_parts, schema_drift, stacked_columns)
 
-log = logging.getLogger(__name__)
 CFG = DEFAULT_CONFIG
 DELIVERY_DATE = dt.date(2023, 4, 10)
 
@@ -39,14 +39,17 @@ def _lines(spark: SparkSession, data_dir: str, purpose: str) -> tuple[DataFrame,
     return land_register_lines(tables.deliveries(spark, data_dir), work, CFG), work
 
 
-def delivered(spark: SparkSession, data_dir: str, purpose: str = "delivery") -> tuple[LoadedDelivery, str]:
-    """The delivery parsed and typed (lazily, over landed lines)."""
+def delivered(spark: SparkSession, data_dir: str, purpose: str = "delivery",
+              columns: Iterable[str] | None = None) -> tuple[LoadedDelivery, str]:
+    """The delivery parsed and typed (lazily, over landed lines); only
+    ``columns`` and the key, if given."""
     lines, work = _lines(spark, data_dir, purpose)
-    return load_delivery(tables.deliveries(spark, data_dir), work, CFG, lines=lines), work
+    return load_delivery(tables.deliveries(spark, data_dir), work, CFG, lines, columns), work
 
 
-def delivered_snapshot(spark: SparkSession, data_dir: str, purpose: str = "delivery") -> DataFrame:
-    return delivered(spark, data_dir, purpose)[0].snapshot
+def delivered_snapshot(spark: SparkSession, data_dir: str, purpose: str = "delivery",
+                       columns: Iterable[str] | None = None) -> DataFrame:
+    return delivered(spark, data_dir, purpose, columns)[0].snapshot
 
 
 # ---- archives and lines -----------------------------------------------------
@@ -68,14 +71,14 @@ def decode_member_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_overlong_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data lines with more fields than their member's header, stored next
-    to the load with their count reported."""
+    """Data lines with more fields than their member's header, stored with
+    their count in a ``quarantine_report`` next to them."""
     lines, work = _lines(spark, data_dir, "quarantine")
     parts = parse_parts(lines, collect_headers(lines))
     seen = Observation("quarantine")
     parts.quarantined.observe(seen, F.count(F.lit(1)).alias("lines")).write.mode("overwrite") \
         .parquet(f"{work}/quarantine")
-    log.info("quarantined %d over-long lines", seen.get["lines"])
+    storage.store_report(spark, f"{work}/quarantine_report", {"overlong_lines": seen.get["lines"]})
     return spark.read.parquet(f"{work}/quarantine")
 
 
@@ -89,8 +92,7 @@ def union_parts_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each register member's header against the register's known columns."""
     known = tables.register_columns(tables.extracts(spark, data_dir))
-    lines, _ = _lines(spark, data_dir, "drift")
-    return schema_drift(lines, known)
+    return schema_drift(header_lines(tables.deliveries(spark, data_dir), CFG), known)
 
 
 def parse_dates_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +108,8 @@ def archive_register_snapshot(spark: SparkSession, data_dir: str, snapshot_month
                               archive_dir: str | None = None) -> DataFrame:
     """Store the delivered month as a lightly typed archive partition:
     DATE columns parsed strictly, all else text with missing cells null.
-    Replaces only that month's partition; reports rows and the latest
-    registration date."""
+    Replaces only that month's partition; rows and latest registration date
+    are stored in an ``archive_report`` in the work folder."""
     lines, work = _lines(spark, data_dir, "archive")
     parts = parse_parts(lines, collect_headers(lines))
     cols = []
@@ -121,8 +123,9 @@ def archive_register_snapshot(spark: SparkSession, data_dir: str, snapshot_month
                             F.max("REGISTRATION_DATE").alias("latest_registration"))
     (measured.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_month").parquet(target))
-    log.info("archived %s: %d rows, latest registration %s", snapshot_month, seen.get["rows"],
-             seen.get["latest_registration"])
+    latest = seen.get["latest_registration"]
+    storage.store_report(spark, f"{work}/archive_report", {"snapshot_month": str(snapshot_month), "rows": seen.get["rows"],
+                                                           "latest_registration": str(latest or "")})
     stored = spark.read.parquet(target).where(F.col("snapshot_month") == F.lit(snapshot_month))
     return stored.select(*parts.columns, "snapshot_month")
 
@@ -136,8 +139,7 @@ def load_register_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_from_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored schema of the history derived from the delivered column names."""
-    lines, _ = _lines(spark, data_dir, "schema")
-    columns = parse_parts(lines, collect_headers(lines)).columns
+    columns = stacked_columns(collect_headers(header_lines(tables.deliveries(spark, data_dir), CFG)))
     return schema_table(spark, [*columns, *CFG.derived_columns, "VALID_FROM_DATE", "VALID_TO_DATE"], CFG)
 
 
@@ -145,7 +147,7 @@ def schema_from_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def households_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses shared by two or more voters, with voters and surnames."""
-    snap = delivered_snapshot(spark, data_dir, "households")
+    snap = delivered_snapshot(spark, data_dir, "households", ["ADDRESS_LIBRARY_ID", "LAST_NAME"])
     return (snap.where(F.col("ADDRESS_LIBRARY_ID").isNotNull())
             .groupBy("ADDRESS_LIBRARY_ID")
             .agg(F.countDistinct("VOTER_ID").alias("voters"), F.countDistinct("LAST_NAME").alias("surnames"))
@@ -155,7 +157,7 @@ def households_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
 def household_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voters grouped into linked households: shared address id, or shared
     phone number and surname, chained transitively."""
-    loaded, work = delivered(spark, data_dir, "household_components")
+    loaded, work = delivered(spark, data_dir, "household_components", ["ADDRESS_LIBRARY_ID", "PHONE_NUM", "LAST_NAME"])
     snap = loaded.snapshot.where(F.col("VOTER_ID").isNotNull())
     by_address = snap.select("VOTER_ID", F.concat(F.lit("A|"), F.col("ADDRESS_LIBRARY_ID").cast("string"))
                              .alias("group_key"))
@@ -168,14 +170,14 @@ def household_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def voters_without_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered voters with no ballot at all in the vote history."""
-    snap = delivered_snapshot(spark, data_dir, "no_history")
+    snap = delivered_snapshot(spark, data_dir, "no_history", [])
     voters = snap.where(F.col("VOTER_ID").isNotNull()).select("VOTER_ID").distinct()
     return voters.join(tables.votes(spark, data_dir).select("VOTER_ID"), "VOTER_ID", "left_anti")
 
 
 def registration_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """New registrations (distinct voters) per registration month and county."""
-    snap = delivered_snapshot(spark, data_dir, "growth")
+    snap = delivered_snapshot(spark, data_dir, "growth", ["REGISTRATION_DATE", "COUNTY_CODE"])
     return (snap.where(F.col("REGISTRATION_DATE").isNotNull())
             .groupBy(F.trunc("REGISTRATION_DATE", "month").alias("month"), "COUNTY_CODE")
             .agg(F.countDistinct("VOTER_ID").alias("registrations")))
@@ -183,7 +185,7 @@ def registration_growth_by_month(spark: SparkSession, data_dir: str) -> DataFram
 
 def surname_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows per county and surname class (null: unlisted or no surname)."""
-    snap = delivered_snapshot(spark, data_dir, "coverage")
+    snap = delivered_snapshot(spark, data_dir, "coverage", ["COUNTY_CODE", CFG.surname_column])
     classed = with_surname_class(snap, tables.surname_stats(spark, data_dir), CFG)
     return classed.groupBy("COUNTY_CODE", "RACE").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -191,7 +193,7 @@ def surname_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def turnout_rate_by_age_band(spark: SparkSession, data_dir: str, election: str = "2022-11-08",
                              run_year: int = 2023) -> DataFrame:
     """Share of delivered voters in each age band who voted in ``election``."""
-    snap = delivered_snapshot(spark, data_dir, "age_turnout")
+    snap = delivered_snapshot(spark, data_dir, "age_turnout", ["BIRTH_YEAR"])
     banded = (snap.where(F.col("VOTER_ID").isNotNull())
               .select(age_band(F.col("BIRTH_YEAR"), run_year, CFG).alias("AGE_RANGE"), "VOTER_ID").distinct())
     voted = (tables.votes(spark, data_dir).where(F.col("ELECTION_DATE") == F.lit(election).cast("date"))
@@ -204,7 +206,7 @@ def turnout_rate_by_age_band(spark: SparkSession, data_dir: str, election: str =
 
 def primary_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary ballots by ballot party against the voter's delivered party."""
-    snap = delivered_snapshot(spark, data_dir, "crossover")
+    snap = delivered_snapshot(spark, data_dir, "crossover", ["PARTY"])
     pairs = snap.select("VOTER_ID", F.col("PARTY").alias("register_party")).distinct()
     ballots = (tables.votes(spark, data_dir)
                .where(F.col("ELECTION_TYPE").isin("Primary", "Presidential Primary"))
@@ -216,12 +218,12 @@ def primary_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_birth_year_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate birth-year quartiles per county."""
-    return sketches.quartiles(delivered_snapshot(spark, data_dir, "quantiles"), "COUNTY_CODE", "BIRTH_YEAR")
+    return sketches.quartiles(delivered_snapshot(spark, data_dir, "quantiles", ["COUNTY_CODE", "BIRTH_YEAR"]), "COUNTY_CODE", "BIRTH_YEAR")
 
 
 def approx_top_surnames(spark: SparkSession, data_dir: str, support: float = 0.005) -> DataFrame:
     """Surnames holding at least 0.5% of delivered rows, counted in one pass."""
-    loaded, _ = delivered(spark, data_dir, "top_surnames")
+    loaded, _ = delivered(spark, data_dir, "top_surnames", ["LAST_NAME"])
     return sketches.heavy_hitters(loaded.snapshot, "LAST_NAME", support=support)
 
 
@@ -238,7 +240,8 @@ def turnout_model(spark: SparkSession, data_dir: str, target: dt.date = dt.date(
                   registered_before: dt.date = dt.date(2022, 10, 1)) -> DataFrame:
     """Probability of each delivered voter (registered before October 2022)
     voting in the 2022 general, from earlier ballots and register data."""
-    loaded, work = delivered(spark, data_dir, "turnout_model")
+    loaded, work = delivered(spark, data_dir, "turnout_model",
+                             ["REGISTRATION_DATE", "BIRTH_YEAR", "PARTY", "VOTER_STATUS"])
     snap = loaded.snapshot
     voters = snap.where(F.col("VOTER_ID").isNotNull() & (F.col("REGISTRATION_DATE") < F.lit(registered_before)))
     # Features are stored once: fitting makes several passes over them.
@@ -250,5 +253,5 @@ def turnout_model(spark: SparkSession, data_dir: str, target: dt.date = dt.date(
 
 def surname_class_for_unlisted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated surname class for delivered surnames the list lacks."""
-    snap = delivered_snapshot(spark, data_dir, "unlisted")
+    snap = delivered_snapshot(spark, data_dir, "unlisted", [CFG.surname_column])
     return unlisted_surname_classes(snap, tables.surname_stats(spark, data_dir), CFG)

@@ -9,7 +9,6 @@ and then read, until a file of the input tables changes.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +23,10 @@ from rollkeeper.operators.schema import align_to_target, new_columns, reject_new
 from rollkeeper.plans.delivery import DELIVERY_DATE
 from rollkeeper.plans.history import HistoryStore, RunReport
 from rollkeeper.plans.pipelines import (
-    enriched_delivery, enriched_extracts, extract, extract_dates, load_delivery, typed_extracts)
+    enriched_delivery, enriched_extracts, extract, extract_dates, typed_extracts)
 from rollkeeper.sources import tables
+from rollkeeper.sources.archives import collect_headers, header_lines, stacked_columns
 
-log = logging.getLogger(__name__)
 CFG = DEFAULT_CONFIG
 RUN_YEAR = 2023
 
@@ -156,9 +155,8 @@ def new_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_new_columns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered columns (with the derived ones) that the history lacks."""
     store = history(spark, data_dir, extract_runs(spark, data_dir))
-    work = storage.new_work_dir(spark, "reject")
-    loaded = load_delivery(tables.deliveries(spark, data_dir), work, CFG)
-    incoming = [*loaded.columns, *CFG.derived_columns, VALID_FROM, VALID_TO]
+    delivered = stacked_columns(collect_headers(header_lines(tables.deliveries(spark, data_dir), CFG)))
+    incoming = [*delivered, *CFG.derived_columns, VALID_FROM, VALID_TO]
     extra = new_columns(incoming, store.schema().fieldNames())
     return spark.createDataFrame([(c,) for c in extra], "column_name string")
 

@@ -9,20 +9,19 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollkeeper import storage
 from rollkeeper.config import DEFAULT_CONFIG, RegisterConfig
 from rollkeeper.functions.cleaning import coerce_by_name, is_missing
 from rollkeeper.operators.enrich import enrich_snapshot
 from rollkeeper.sources import tables
 from rollkeeper.sources.archives import ParsedParts, collect_headers, parse_parts, register_lines
 
-log = logging.getLogger(__name__)
-
 PROVENANCE = ("archive_name", "member_name", "line_no")
 
 
@@ -72,19 +71,22 @@ def land_register_lines(deliveries: DataFrame, work_dir: str, cfg: RegisterConfi
 
 
 def load_delivery(deliveries: DataFrame, work_dir: str, cfg: RegisterConfig = DEFAULT_CONFIG,
-                  lines: DataFrame | None = None) -> LoadedDelivery:
+                  lines: DataFrame | None = None, columns: Iterable[str] | None = None) -> LoadedDelivery:
     """Zipped delivery -> typed register snapshot.
 
     Members are selected by the file-name token, decoded from code page 437,
     stacked by header name; over-long lines are quarantined, keyless lines
     dropped, and every column typed by name.  A key that is present but not
-    an integer fails the job.
+    an integer fails the job.  ``columns`` limits what is stored and typed to
+    those columns and the key.
     """
     lines = lines if lines is not None else land_register_lines(deliveries, work_dir, cfg)
     parts = parse_parts(lines, collect_headers(lines))
     # The stacked text is stored once: typing then runs as its own stage,
     # and every use of the snapshot starts from columnar text.
-    parts.rows.write.mode("overwrite").parquet(f"{work_dir}/stacked")
+    wanted = set(parts.columns if columns is None else columns) | {cfg.key}
+    (parts.rows.select(*PROVENANCE, *[c for c in parts.columns if c in wanted])
+     .write.mode("overwrite").parquet(f"{work_dir}/stacked"))
     text_rows = deliveries.sparkSession.read.parquet(f"{work_dir}/stacked")
     rows = coerce_by_name(drop_missing_keys(text_rows, cfg), cfg, require_key=True, passthrough=PROVENANCE)
     snapshot = rows.drop(*PROVENANCE)
@@ -93,7 +95,8 @@ def load_delivery(deliveries: DataFrame, work_dir: str, cfg: RegisterConfig = DE
 
 def write_delivery(loaded: LoadedDelivery, work_dir: str) -> DataFrame:
     """Store the typed snapshot and the quarantined lines side by side,
-    reporting rows loaded and lines skipped; returns the stored snapshot.
+    with a one-row ``load_report`` (rows loaded, over-long lines skipped) next
+    to them; returns the stored snapshot.
     Nothing is kept if a key fails to parse (the write job aborts)."""
     spark = loaded.snapshot.sparkSession
     seen = Observation("delivery_load")
@@ -102,8 +105,8 @@ def write_delivery(loaded: LoadedDelivery, work_dir: str) -> DataFrame:
     quarantine = Observation("delivery_quarantine")
     (loaded.quarantined.observe(quarantine, F.count(F.lit(1)).alias("lines"))
      .write.mode("overwrite").parquet(f"{work_dir}/quarantine"))
-    log.info("delivery loaded: %d rows; %d over-long lines quarantined",
-             seen.get["rows"], quarantine.get["lines"])
+    storage.store_report(spark, f"{work_dir}/load_report",
+                         {"rows_loaded": seen.get["rows"], "overlong_lines": quarantine.get["lines"]})
     return spark.read.parquet(f"{work_dir}/snapshot")
 
 

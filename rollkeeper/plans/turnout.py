@@ -19,7 +19,7 @@ def county_turnout_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     them who voted, and the rate.  A voter listed in two counties counts in both."""
     elections = F.array(*[F.struct(F.lit(str(d)).cast("date").alias("ELECTION_DATE"), F.lit(kind).alias("election_type"))
                           for kind, dates in (("General", CFG.scored_generals), ("Primary", CFG.scored_primaries)) for d in dates])
-    voters = (delivered_snapshot(spark, data_dir, "turnout_trend").where(F.col("VOTER_ID").isNotNull())
+    voters = (delivered_snapshot(spark, data_dir, "turnout_trend", ["COUNTY_CODE", "REGISTRATION_DATE"]).where(F.col("VOTER_ID").isNotNull())
               .groupBy("COUNTY_CODE", "VOTER_ID").agg(F.min("REGISTRATION_DATE").alias("registered_on")))
     dates = [F.lit(str(d)).cast("date") for d in (*CFG.scored_generals, *CFG.scored_primaries)]
     ballots = (tables.votes(spark, data_dir).where(F.col("ELECTION_DATE").isin(*dates))
@@ -39,7 +39,7 @@ def turnout_score_backtest(spark: SparkSession, data_dir: str, election: dt.date
     turnout score would have then, and compare each score with who voted in it.
     Those registered after the newest earlier election are new registrants."""
     registered = F.col("REGISTRATION_DATE")
-    voters = (delivered_snapshot(spark, data_dir, "turnout_backtest")
+    voters = (delivered_snapshot(spark, data_dir, "turnout_backtest", ["REGISTRATION_DATE"])
               .where(F.col("VOTER_ID").isNotNull() & (registered < F.lit(election)))
               .select("VOTER_ID", (registered > F.lit(max(earlier))).alias("is_new")).distinct())
     date = F.col("ELECTION_DATE")

@@ -15,10 +15,10 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
-import logging
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import IO
 
 import sys
 
@@ -30,8 +30,6 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from rollkeeper.config import DEFAULT_CONFIG, RegisterConfig
 
-log = logging.getLogger(__name__)
-
 # The expansion functions below run on executors; shipping them by value
 # means executors need only pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,26 +90,50 @@ def _split_lines(fh) -> Iterator[list[bytes]]:
         yield [rest[:-1] if rest.endswith(b"\r") else rest]
 
 
+def _is_archive(name: str, content: bytes) -> bool:
+    return name.lower().endswith(".zip") or content[:4] == b"PK\x03\x04"
+
+
+def _members(name: str, content: bytes, token: str) -> Iterator[tuple[str, IO[bytes]]]:
+    """Name and open file of every member whose name carries ``token`` in any
+    case.  A file that is no zip archive is its own only member."""
+    if not _is_archive(name, content):
+        if token.lower() in name.lower():
+            yield name, io.BytesIO(content)
+        return
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        for info in zf.infolist():
+            if not info.is_dir() and token.lower() in info.filename.lower():
+                with zf.open(info) as fh:
+                    yield info.filename, fh
+
+
 def _expand_archives(batches: Iterator[pd.DataFrame], token: str = "") -> Iterator[pd.DataFrame]:
     """Lines of the members whose name carries ``token`` in any case."""
     for pdf in batches:
         for archive, content in zip(pdf["archive_name"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir() or token.lower() not in info.filename.lower():
-                        continue
-                    line_no, header = 0, ""
-                    pending: list[bytes] = []
-                    with zf.open(info) as fh:
-                        for lines in _split_lines(fh):
-                            header = header or hashlib.md5(lines[0] if lines else b"").hexdigest()
-                            pending.extend(lines)
-                            while len(pending) >= _ROWS_PER_BATCH:
-                                chunk, pending = pending[:_ROWS_PER_BATCH], pending[_ROWS_PER_BATCH:]
-                                yield _line_frame(archive, info.filename, line_no, chunk, header)
-                                line_no += len(chunk)
-                    if pending:
-                        yield _line_frame(archive, info.filename, line_no, pending, header)
+            for member, fh in _members(archive, content, token):
+                line_no, header = 0, ""
+                pending: list[bytes] = []
+                for lines in _split_lines(fh):
+                    header = header or hashlib.md5(lines[0] if lines else b"").hexdigest()
+                    pending.extend(lines)
+                    while len(pending) >= _ROWS_PER_BATCH:
+                        chunk, pending = pending[:_ROWS_PER_BATCH], pending[_ROWS_PER_BATCH:]
+                        yield _line_frame(archive, member, line_no, chunk, header)
+                        line_no += len(chunk)
+                if pending:
+                    yield _line_frame(archive, member, line_no, pending, header)
+
+
+def _first_lines(batches: Iterator[pd.DataFrame], token: str) -> Iterator[pd.DataFrame]:
+    """The first line of each such member; nothing after it is unpacked."""
+    for pdf in batches:
+        for archive, content in zip(pdf["archive_name"], pdf["content"]):
+            for member, fh in _members(archive, content, token):
+                if line := fh.readline():
+                    line = line.removesuffix(b"\n").removesuffix(b"\r")
+                    yield _line_frame(archive, member, 0, [line], hashlib.md5(line).hexdigest())
 
 
 def _line_frame(archive: str, member: str, first: int, lines: list[bytes], header: str) -> pd.DataFrame:
@@ -129,6 +151,9 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for archive, content in zip(pdf["archive_name"], pdf["content"]):
+            if not _is_archive(archive, content):
+                rows.append((archive, archive, len(content)))
+                continue
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 rows.extend((archive, i.filename, i.file_size) for i in zf.infolist() if not i.is_dir())
         yield pd.DataFrame(rows, columns=["archive_name", "member_name", "bytes"])
@@ -166,6 +191,17 @@ def register_lines(deliveries: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG)
             .select("archive_name", "member_name", "line_no", decode_cp437(F.col("line")).alias("line"), "header"))
 
 
+def header_lines(deliveries: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The header line of every register member, in the columns of
+    ``register_lines``.  Archives are read where they lie, without a shuffle;
+    one that was received twice gives its headers once."""
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _first_lines(batches, cfg.member_token)
+    return (deliveries.select("archive_name", "content").mapInPandas(expand, MEMBER_LINE_SCHEMA)
+            .dropDuplicates(["archive_name", "member_name", "header"])
+            .select("archive_name", "member_name", "line_no", decode_cp437(F.col("line")).alias("line"), "header"))
+
+
 def field_count(line: Column) -> Column:
     """Fields of a CSV line: commas outside double-quoted spans, plus one."""
     unquoted = F.regexp_replace(line, QUOTED_SPAN, "")

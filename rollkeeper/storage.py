@@ -76,3 +76,8 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     and later steps reread the table instead of computing it again."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_report(spark: SparkSession, path: str, values: dict) -> None:
+    """Store the figures of a run as a table of one row."""
+    spark.createDataFrame([tuple(values.values())], list(values)).coalesce(1).write.mode("overwrite").parquet(path)

@@ -57,7 +57,7 @@ def stream_turnout_scores(spark: SparkSession, data_dir: str, work_dir: str | No
     run_to_end(running_participation(table_stream(spark, data_dir, tables.VOTES), CFG)
                .writeStream.outputMode("update").foreachBatch(sink)
                .option("checkpointLocation", f"{work}/checkpoint"))
-    voters = (delivered_snapshot(spark, data_dir, "turnout_stream_voters")
+    voters = (delivered_snapshot(spark, data_dir, "turnout_stream_voters", ["REGISTRATION_DATE"])
               .where(F.col("VOTER_ID").isNotNull()).select("VOTER_ID", "REGISTRATION_DATE").distinct())
     counts = sink.latest(spark) if storage.list_names(spark, f"{work}/counts") else None
     joined = voters.join(counts, "VOTER_ID", "left") if counts is not None else \
