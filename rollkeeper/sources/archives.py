@@ -195,8 +195,11 @@ def header_lines(deliveries: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) ->
     """The header line of every register member, in the columns of
     ``register_lines``.  Archives are read where they lie, without a shuffle;
     one that was received twice gives its headers once."""
+    token = cfg.member_token  # the settings themselves would need this package on the executors
+
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _first_lines(batches, cfg.member_token)
+        return _first_lines(batches, token)
+
     return (deliveries.select("archive_name", "content").mapInPandas(expand, MEMBER_LINE_SCHEMA)
             .dropDuplicates(["archive_name", "member_name", "header"])
             .select("archive_name", "member_name", "line_no", decode_cp437(F.col("line")).alias("line"), "header"))
