@@ -1,8 +1,9 @@
 """Find toxic spans in texts with a linear-chain conditional random field.
 
 Texts are labelled as a whole, so tokens are labelled first: a word counts as
-toxic if the word itself or its beginning occurs almost only in toxic texts,
-and too often for chance.  The field is then trained on those tagged tokens.
+toxic if the word itself or its beginning is used almost only in toxic texts,
+and in too many of them for chance, however rare it is; near copies of a text
+are no further evidence.  The field is then trained on those tagged tokens.
 Its features are hashed words and word beginnings, so it also tags inflected
 forms it has never seen; transitions let neighbours support each other.
 
@@ -118,18 +119,49 @@ def evidence_of(found: np.ndarray, document: np.ndarray, documents: int) -> np.n
     return np.log(np.bincount(document, weights=found ** 2, minlength=documents) + 1e-3)
 
 
+def origins(document: np.ndarray, word: np.ndarray, words: int, toxic: np.ndarray, hashes: int = 32) -> np.ndarray:
+    """For each text the first text of its label that it is a near copy of, or itself.
+    Near copies share half of their MinHash values over runs of three words or more."""
+    rng, texts = np.random.default_rng(0), np.arange(len(toxic))
+    filled, start = np.unique(document, return_index=True)
+    second = np.append(document[1:] == document[:-1], False)  # whether the text has one more word, or two
+    third = np.append(second[1:] & second[:-1], False)
+    least = np.empty((len(filled), hashes), dtype=np.uint32)
+    for k in range(hashes):
+        a, b, c = rng.integers(0, 1 << 32, (3, words), dtype=np.uint32)
+        runs = a[word] ^ np.where(second, np.roll(b[word], -1), 0) ^ np.where(third, np.roll(c[word], -2), 0)
+        least[:, k] = np.minimum.reduceat(runs, start)
+    for i, text in enumerate(filled):
+        alike = (least[:i] == least[i]).sum(axis=1) * 2 >= hashes
+        alike &= toxic[filled[:i]] == toxic[text]
+        if alike.any():
+            texts[text] = texts[filled[alike.argmax()]]
+    return texts
+
+
 def toxic_features(word_features: np.ndarray, document: np.ndarray, word: np.ndarray, toxic: np.ndarray,
-                   least_evidence: float = 25.0, least_share: float = 0.97, least_cover: float = 0.03) -> np.ndarray:
-    """Which features mark a word as toxic: those that occur in ``least_cover`` of
-    the toxic texts, are toxic in ``least_share`` of their uses (both classes
-    weighted equally), and whose log-likelihood ratio rules out chance."""
+                   least_evidence: float = 25.0, least_share: float = 0.97) -> np.ndarray:
+    """Which features mark a word as toxic: those that are toxic in ``least_share``
+    of their uses (both classes weighted equally), and whose log-likelihood ratio
+    rules out chance.  Uses are a text's distinct words; the ratio counts texts,
+    near copies once."""
+    source = origins(document, word, len(word_features), toxic)
     used = np.unique(document * len(word_features) + word)  # a word counts once in a text
     doc, word = used // len(word_features), used % len(word_features)
-    pairs = np.unique(doc[:, None] * FEATURES + word_features[word], axis=None)
+
+    def uses(of_class: np.ndarray) -> np.ndarray:
+        by_word = np.bincount(word[of_class[doc]], minlength=len(word_features))
+        return np.bincount(word_features.ravel(), weights=np.repeat(by_word, word_features.shape[1]), minlength=FEATURES)
+
+    toxic_rate, other_rate = uses(toxic) / max(toxic.sum(), 1), uses(~toxic) / max((~toxic).sum(), 1)
+    share = toxic_rate / np.maximum(toxic_rate + other_rate, 1e-12)
+
+    pairs = np.unique(source[doc][:, None] * FEATURES + word_features[word], axis=None)
     feature, doc = pairs % FEATURES, pairs // FEATURES
     bad = np.bincount(feature[toxic[doc]], minlength=FEATURES).astype(float)
     good = np.bincount(feature[~toxic[doc]], minlength=FEATURES).astype(float)
-    n_bad, n_good = max(toxic.sum(), 1), max((~toxic).sum(), 1)
+    first = source == np.arange(len(source))
+    n_bad, n_good = max((first & toxic).sum(), 1), max((first & ~toxic).sum(), 1)
 
     def log_likelihood(k: np.ndarray, n: float, p: np.ndarray) -> np.ndarray:
         return k * np.log(np.maximum(p, 1e-12)) + (n - k) * np.log(np.maximum(1 - p, 1e-12))
@@ -137,8 +169,7 @@ def toxic_features(word_features: np.ndarray, document: np.ndarray, word: np.nda
     overall = (bad + good) / (n_bad + n_good)
     evidence = 2 * (log_likelihood(bad, n_bad, bad / n_bad) + log_likelihood(good, n_good, good / n_good)
                     - log_likelihood(bad, n_bad, overall) - log_likelihood(good, n_good, overall))
-    share = (bad / n_bad) / np.maximum(bad / n_bad + good / n_good, 1e-12)
-    marked = (evidence >= least_evidence) & (share >= least_share) & (bad >= least_cover * n_bad)
+    marked = (evidence >= least_evidence) & (share >= least_share)
     marked[0] = False
     return marked
 

@@ -138,6 +138,21 @@ def test_toxicity_on_held_out_texts(prose, odd_docs):
     assert toxicity.score_toxicity(odd_docs, labels.limit(0)).count() == 8
 
 
+def test_toxic_words_of_a_small_language():
+    # Made-up words; one text in fifty of the toxic ones is in the second language.
+    rng = random.Random(3)
+    words = {k: ["".join(rng.choices(s, k=3)) for _ in range(300)] for k, s in {"aa": ["the", "ing", "er"], "bb": ["zu", "pf", "ei"]}.items()}
+    texts, toxic = [], []
+    for i in range(3000):
+        lang, bad = ("bb" if i % 100 < 2 else "aa"), i % 2 == 0
+        insults = {"aa": "idiot stupid", "bb": "dummkopf" + rng.choice("aeiou")}[lang]
+        texts.append(f"{i} " + _prose(rng, words[lang], 30) + f" {insults} {insults}" * bad)
+        toxic.append(bad)
+    tagger = toxicity.train_tagger(texts, np.array(toxic))
+    score, _ = toxicity.tag_texts([_prose(rng, words["bb"]) + end for end in ("", " dummkopfa dummkopfe")], toxicity.WordScores(tagger))
+    assert score[0] < 0.5 <= score[1]
+
+
 def test_marginals_match_enumeration():
     emission, transition = np.array([0.5, -1.0, 2.0]), np.array([[0.3, -0.2], [0.1, 0.7]])
     weight = {s: np.exp(sum(e * x for e, x in zip(emission, s)) + sum(transition[a, b] for a, b in zip(s, s[1:])))
