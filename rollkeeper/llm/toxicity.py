@@ -176,8 +176,8 @@ def toxic_features(word_features: np.ndarray, document: np.ndarray, word: np.nda
 
 def train_tagger(texts: list[str], toxic: np.ndarray, rounds: int = 10, rate: float = 0.5, decay: float = 1e-3) -> Tagger:
     """Maximum conditional likelihood by AdaGrad over all training chains at once.
-    Of texts with the same beginning only one is used: copies are no evidence."""
-    unique = sorted({t[:60]: i for i, t in enumerate(texts)}.values())
+    Exact copies with the same label are used once."""
+    unique = sorted({(t, bool(y)): i for i, (t, y) in enumerate(zip(texts, toxic))}.values())
     texts, toxic = [texts[i] for i in unique], toxic[unique]
     number: dict[str, int] = {}
     word, document, chain, last = [], [], [], 0

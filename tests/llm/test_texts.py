@@ -153,6 +153,16 @@ def test_toxic_words_of_a_small_language():
     assert score[0] < 0.5 <= score[1]
 
 
+def test_texts_with_one_header_are_all_learnt_from():
+    # A made-up header and insults.
+    rng, header = random.Random(4), "Posted on the notice board of the town of Exampleville, all rights reserved. "
+    words = ["".join(rng.choices(["the", "ing", "er", "on"], k=3)) for _ in range(60)]
+    texts = [header + _prose(rng, words, 30) + " you idiot" * (i % 2) for i in range(200)]
+    tagger = toxicity.train_tagger(texts, np.arange(200) % 2 == 1)
+    score, spans = toxicity.tag_texts([header + "the idiot", header + "the end"], toxicity.WordScores(tagger))
+    assert score[1] < 0.5 <= score[0] and {"start": len(header) + 4, "end": len(header) + 9} in spans[0]
+
+
 def test_marginals_match_enumeration():
     emission, transition = np.array([0.5, -1.0, 2.0]), np.array([[0.3, -0.2], [0.1, 0.7]])
     weight = {s: np.exp(sum(e * x for e, x in zip(emission, s)) + sum(transition[a, b] for a, b in zip(s, s[1:])))
