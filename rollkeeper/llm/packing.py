@@ -42,18 +42,19 @@ class ByteEncoder:
     """Ids of a byte-level BPE vocabulary given as tokenizers JSON.
 
     tiktoken, several times faster, encodes plain text from the same merge
-    ranks; texts with rarer characters or very long runs go to tokenizers."""
+    ranks; texts with rarer characters, very long runs or the string of an added
+    token, which has an id of its own, go to tokenizers."""
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
 
         self.tokenizer_json = tokenizer_json
         spec = json.loads(tokenizer_json)
-        special = {t["content"] for t in spec["added_tokens"]}
+        self.added = {t["content"] for t in spec["added_tokens"]}
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in visible}
         byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in byte_of.values())}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.added}
         self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
@@ -61,15 +62,13 @@ class ByteEncoder:
         """The tokenizers library's encoder; takes much memory, and few texts need it."""
         from tokenizers import Tokenizer
 
-        encoder = Tokenizer.from_str(self.tokenizer_json)
-        encoder.encode_special_tokens = True  # their strings in a text are ordinary text
-        return encoder
+        return Tokenizer.from_str(self.tokenizer_json)
 
     def encode(self, text: str) -> np.ndarray:
         words = text.split()
         letters = sum(map(len, words))
         if (max(map(len, words), default=0) < _LONG_RUN and len(text) - letters - len(words) < _LONG_RUN
-                and not _UNSETTLED.search(text)):
+                and not _UNSETTLED.search(text) and not any(token in text for token in self.added)):
             return self.fast.encode_to_numpy(text)
         return np.array(self.full.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 

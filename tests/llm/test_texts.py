@@ -26,10 +26,13 @@ def test_pieces_equal_the_library(spark, tokenizer_dir, odd_docs):
 
 
 def test_byte_ids_equal_the_library(tokenizer_dir):
+    from tokenizers import Tokenizer
+
     with open(f"{tokenizer_dir}/byte_bpe_50k.json", encoding="utf-8") as f:
         encoder = packing.ByteEncoder(f.read())
-    for text in ODD_TEXTS:
-        assert encoder.encode(text).tolist() == encoder.full.encode(text, add_special_tokens=False).ids
+    library = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    for text in [*ODD_TEXTS, "one<|endoftext|>two", "one <|endoftext|"]:
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_places_every_token_once(spark, tokenizer_dir, odd_docs):
