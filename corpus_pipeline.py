@@ -29,9 +29,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in a language of the corpus."""
+    """Drop documents without text in a language of the corpus: those without letters, and those
+    at least twice as unlikely, character by character, as is typical of the closest language."""
     found = language.identify_language(docs, docs, vocabulary("piece_bpe_32k.model"))
-    return _keep(docs, found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)))
+    return _keep(docs, found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5) & (F.col("strangeness") < 2)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

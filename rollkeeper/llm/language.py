@@ -162,41 +162,59 @@ class LanguageScorer:
             self.table[first:first + len(new)] = self.lattice.log_likelihood(new)
             self.row.update(zip(new, range(first, first + len(new))))
 
-    def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
-        """Most likely language and its posterior for each text, all languages being equally likely beforehand."""
+    def predict(self, texts: list[str]) -> tuple[list[str], list[float], list[float | None]]:
+        """Most likely language of each text, its posterior, all languages being equally likely beforehand,
+        and the text's negative log-likelihood per character in it."""
         split = [words_of(t) for t in texts]
         self._learn(set().union(*split))
-        names, scores = [], []
+        names, scores, costs = [], [], []
         for words in split:
             if not words or not self.languages:
-                names.append(UNKNOWN), scores.append(0.0)
+                names.append(UNKNOWN), scores.append(0.0), costs.append(None)
                 continue
             total = self.table[np.fromiter(map(self.row.__getitem__, words), dtype=np.int64)].sum(axis=0, dtype=float)
             best = int(total.argmax())
             names.append(self.languages[best]), scores.append(float(1 / np.exp(total - total[best]).sum()))
-        return names, scores
+            costs.append(float(-total[best] / sum(map(len, words))))
+        return names, scores, costs
+
+
+def typical_costs(scorer: LanguageScorer, texts: list[str]) -> dict[str, float]:
+    """Each language's median negative log-likelihood per character over the texts taken for it."""
+    found: dict[str, list[float]] = {}
+    for start in range(0, len(texts), 256):
+        for name, _, cost in zip(*scorer.predict(texts[start:start + 256])):
+            if cost is not None:
+                found.setdefault(name, []).append(cost)
+    return {name: float(np.median(costs)) for name, costs in found.items()}
 
 
 def identify_language(docs: DataFrame, labels: DataFrame, model_file: str, per_language: int = 1000,
                       max_chars: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
                       label_col: str = "lang") -> DataFrame:
-    """(id, lang_pred, score) for every row of ``docs``; score is the language's posterior.
+    """(id, lang_pred, score, strangeness) for every row of ``docs``; score is the language's posterior
+    among those learnt.  Strangeness is the text's negative log-likelihood per character as a multiple
+    of what is typical of the language: about 1, and well over 2 for a language that was not learnt.
 
     ``labels`` (id, language) are the rows to learn from; about ``per_language``
     texts of each language of at most ``max_chars`` characters are used.  Texts
-    that are null or hold no letter are ``und`` with score 0."""
+    that are null or hold no letter are ``und`` with score 0 and null strangeness."""
     with open(model_file, "rb") as f:  # a vocabulary: well under a megabyte
         pieces = vocabulary_pieces(f.read())
     texts, truth, _ = labelled_texts(docs, labels, label_col, per_language, max_chars, id_col, text_col)
     languages, prob = fit_pieces(pieces, texts, truth) if texts else ([], np.ones((len(pieces) + 1, 0)))
-    shared = docs.sparkSession.sparkContext.broadcast({"model": (pieces, prob, languages)})
+    typical = typical_costs(LanguageScorer(pieces, prob, languages), texts)
+    shared = docs.sparkSession.sparkContext.broadcast({"model": (pieces, prob, languages), "typical": typical})
     source, id_type = id_and_text(docs, id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = kept_by_worker(shared, lambda: LanguageScorer(*shared.value["model"]))
+        typical = shared.value["typical"]
         for rows, texts in text_slices(batches, chars=1_000_000):
-            names, scores = scorer.predict(texts)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             names=["id", "lang_pred", "score"])
+            names, scores, costs = scorer.predict(texts)
+            # A language that no training text was taken for has no typical cost.
+            strange = [None if c is None else c / typical[n] if typical.get(n) else float("inf") for n, c in zip(names, costs)]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                              pa.array(strange, pa.float64())], names=["id", "lang_pred", "score", "strangeness"])
 
-    return source.mapInArrow(run, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return source.mapInArrow(run, f"id {id_type}, lang_pred string, score double, strangeness double").withColumnRenamed("id", id_col)

@@ -183,6 +183,17 @@ def test_language_on_held_out_texts(prose, odd_docs, tokenizer_dir):
     assert {r.doc_id for r in got.where("lang_pred = 'und'").collect()} == {1, 2, 7}
 
 
+def test_unlearnt_languages_are_dropped(spark, prose, tokenizer_dir):
+    import corpus_pipeline
+
+    rng = random.Random(5)  # made-up words and random letters
+    foreign = [_prose(rng, ["kuk", "joova", "myykki", "vaala", "hyppo"]), _prose(rng, ["".join(rng.choices("bcdfghjkmpqvwxyz", k=6)) for _ in range(60)])]
+    docs = prose.select("doc_id", "text", "lang")
+    both = docs.unionByName(spark.createDataFrame([(900 + i, t, None) for i, t in enumerate(foreign)], docs.schema))
+    kept = {r[0] for r in corpus_pipeline.keep_known_languages(spark, both, "").select("doc_id").collect()}
+    assert kept == {r[0] for r in docs.select("doc_id").collect()}
+
+
 def test_forward_sums_all_segmentations():
     texts = ["a", "b", "ab", "▁", "▁a"]
     prob = np.array([[0.2], [0.3], [0.1], [0.15], [0.05], [0.01]])
