@@ -4,8 +4,9 @@ Each module is one operator on DataFrames: near-duplicate groups
 (``simhash``), text quality (``quality``), secrets (``secrets``), subword
 encoding (``pieces``), language (``language``), toxic spans (``toxicity``),
 nearest neighbours (``neighbours``), chat records (``chat``), mergeable text
-sketches (``sketches``) and sequence packing (``packing``).  ``jobs`` applies
-them to a folder of tables.
+sketches (``sketches``), sequence packing (``packing``), periodic runs of words
+(``runs``), benchmark items in documents (``contamination``) and hard negatives
+(``hard_negatives``).  ``jobs`` applies them to a folder of tables.
 """
 
 import sys

@@ -1,4 +1,4 @@
-"""The operators applied to a folder of tables: ``documents``, ``labels``, ``embeddings``.
+"""The operators applied to a folder of tables: ``documents``, ``labels``, ``embeddings``, ``benchmark``.
 
 Public vocabularies are read from the folder that the environment variable
 TOKENIZER_DIR names.
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollkeeper import storage
-from rollkeeper.llm import language, neighbours, packing, pieces, quality, secrets, simhash, toxicity
+from rollkeeper.llm import contamination, language, neighbours, packing, pieces, quality, secrets, simhash, toxicity
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +82,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 tokens."""
     return packing.pack_documents(documents(spark, data_dir), vocabulary("byte_bpe_50k.json"), with_ids=False)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that also stand in a benchmark item, ten in a row, and the items concerned."""
+    found = contamination.find_items(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
