@@ -92,14 +92,25 @@ def coerce_integer(c: Column | str) -> Column:
             .when(number % 1 == 0, number.try_cast("bigint")))
 
 
+def _without_exponent(cell: Column) -> Column:
+    """A numeral with an exponent as plain digits: the point moves through the text.  Exponents of four
+    digits and more are beyond every floating-point number: null."""
+    whole = F.regexp_extract(cell, r"^[+-]?([0-9]*)", 1)
+    digits = F.concat(whole, F.regexp_extract(cell, r"^[+-]?[0-9]*\.([0-9]*)", 1))
+    point = F.length(whole) + F.regexp_extract(cell, r"[eE]([+-]?[0-9]{1,3})$", 1).try_cast("int")
+    before = F.greatest(1 - point, F.lit(0))
+    padded = F.concat(F.repeat(F.lit("0"), before), digits, F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
+    return F.concat(F.regexp_extract(cell, r"^([+-]?)", 1), F.substring(padded, F.lit(1), point + before), F.lit("."),
+                    F.substring(padded, point + before + 1, F.length(padded)))
+
+
 def coerce_float_text(c: Column | str) -> Column:
     """Numerals as plain decimal text with one or more fraction digits: '123' -> '123.0'.
 
     The text is built from the cell's own digits, so it has any length and does
-    not depend on how the session prints decimals; only exponents are computed."""
+    not depend on how the session prints decimals."""
     cell = F.trim(_col(c))
-    digits = F.when(cell.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), cell).when(
-        cell.rlike(NUMERAL_PATTERN), F.replace(F.format_number(_exact_number(cell), 18), F.lit(","), F.lit("")))
+    digits = F.when(cell.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), cell).when(cell.rlike(NUMERAL_PATTERN), _without_exponent(cell))
     whole = F.regexp_replace(F.regexp_extract(digits, r"^[+-]?([0-9]*)", 1), r"^0+(?=[0-9])", "")
     fraction = F.regexp_replace(F.regexp_extract(digits, r"\.([0-9]*)$", 1), r"0+$", "")
     number = F.concat(F.when(whole == "", "0").otherwise(whole), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))

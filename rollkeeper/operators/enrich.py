@@ -24,6 +24,20 @@ def filter_election_votes(votes: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG
     return votes.where(F.col("ELECTION_DATE").isNull() | F.col("ELECTION_DATE").isin(*dates))
 
 
+def participation_matrix(votes: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per voter and one column per configured election, named by its date, with
+    the voter's ballots in it.
+
+    Columns follow the settings, not the data: an election without ballots is a
+    column of zeros.  Repeated ballots count, and a voter whose ballots have no date has zeros only.
+    Ballots of other elections, and those without a voter, are left out."""
+    date = F.col("ELECTION_DATE")
+    return (filter_election_votes(votes, cfg)
+            .groupBy(F.col("VOTER_ID").cast("bigint").alias(cfg.key))
+            .agg(*[F.count(F.when(date == F.lit(d).cast("date"), 1)).alias(d) for d in cfg.elections])
+            .where(F.col(cfg.key).isNotNull()))
+
+
 def participation_counts(votes: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per voter, ballots in the scored generals and in the scored primaries
     (repeated rows count, so a score can exceed the number of elections)."""

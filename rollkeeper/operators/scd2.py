@@ -41,10 +41,13 @@ from rollkeeper.config import DEFAULT_CONFIG, VALID_FROM, VALID_TO, VALIDITY_COL
 from rollkeeper.functions.dates import closing_date, latest_action, valid_from_floor
 
 PARTITION_COLUMN = "valid_to_month"
+#: Stored beside every version: the runs that opened and closed it.
+OPENED_BY, CLOSED_BY = "opened_by_run", "closed_by_run"
+STORE_COLUMNS = (OPENED_BY, CLOSED_BY, PARTITION_COLUMN)
 
 
 def payload_columns(columns: Iterable[str]) -> list[str]:
-    return [c for c in columns if c not in VALIDITY_COLUMNS and c != PARTITION_COLUMN]
+    return [c for c in columns if c not in VALIDITY_COLUMNS and c not in STORE_COLUMNS]
 
 
 def payload_fingerprint(columns: Iterable[str]) -> Column:

@@ -1,9 +1,10 @@
 """Jobs that build or read the register change history.
 
 The schedule: the landed extracts in date order (the first a first load),
-then the delivery at its run date.  Reports over the history read the
-stored table; within one Spark session a data folder's history is built once
-and then read, until a file of the input tables changes.
+then the delivery at its run date, then further publications.  Reports over the
+history read the stored table; within one Spark session a data folder's history is
+built once and then read, until a file of the input tables changes.  A longer
+history starts from a copy of the longest one already built.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from rollkeeper.functions.dates import as_date
 from rollkeeper.operators import scd2
 from rollkeeper.operators.enrich import enrich_snapshot
 from rollkeeper.operators.schema import align_to_target, new_columns, reject_new_columns
+from rollkeeper.operators.versions import version_steps
 from rollkeeper.plans.delivery import DELIVERY_DATE
 from rollkeeper.plans.history import HistoryStore, RunReport
+from rollkeeper.plans.named_history import NamedHistory
 from rollkeeper.plans.pipelines import (
     enriched_delivery, enriched_extracts, extract, extract_dates, typed_extracts)
 from rollkeeper.sources import tables
@@ -51,7 +54,7 @@ def build_history(spark: SparkSession, data_dir: str, extracts: list[dt.date], d
     store = HistoryStore(spark, history_path or f"{work}/history", CFG)
     done = [r.run_date for r in store.published()]
     pending = [d for d in extracts if not done or d > max(done)]
-    enriched = enriched_extracts(spark, data_dir, work, CFG) if pending else None
+    enriched = enriched_extracts(spark, data_dir, work, pending, CFG) if pending else None
     reports = []
     for d in sorted({*pending, *([delivery_date] if delivery_date else [])}):
         if d == delivery_date:
@@ -65,12 +68,21 @@ def build_history(spark: SparkSession, data_dir: str, extracts: list[dt.date], d
 def history(spark: SparkSession, data_dir: str, extracts: list[dt.date], delivery_date: dt.date | None = None) -> HistoryStore:
     """The history after these runs, for reports.  A session builds it once for
     as long as the files of its input tables stay the same."""
-    inputs = [tables.table_path(data_dir, t) for t in (tables.EXTRACTS, tables.DELIVERIES, tables.VOTES, tables.SURNAMES)]
-    key = (spark.sparkContext.applicationId, tuple(extracts), delivery_date, *(storage.file_state(spark, p) for p in inputs))
+    inputs = _input_state(spark, data_dir, tables.EXTRACTS, tables.DELIVERIES, tables.VOTES, tables.SURNAMES)
     with _lock:
-        if key not in _built:
-            _built[key] = build_history(spark, data_dir, extracts, delivery_date)[0]
-        return _built[key]
+        if (inputs, tuple(extracts), delivery_date) not in _built:
+            shorter = [runs for state, runs, delivered in _built
+                       if state == inputs and runs and not delivered and runs == tuple(extracts[:len(runs)])]
+            path = None
+            if shorter:
+                path = f"{storage.new_work_dir(spark, 'history')}/history"
+                _built[inputs, max(shorter, key=len), None].copy_to(path)
+            _built[inputs, tuple(extracts), delivery_date] = build_history(spark, data_dir, extracts, delivery_date, path)[0]
+        return _built[inputs, tuple(extracts), delivery_date]
+
+
+def _input_state(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    return spark.sparkContext.applicationId, *(storage.file_state(spark, tables.table_path(data_dir, n)) for n in names)
 
 
 # ---- building the history -------------------------------------------------------------
@@ -124,6 +136,87 @@ def scd2_resume_after_stop(spark: SparkSession, data_dir: str, history_path: str
     return build_history(spark, data_dir, extracts, DELIVERY_DATE, history_path)[0].read()
 
 
+# ---- further publications --------------------------------------------------------------
+
+def enriched_publication(spark: SparkSession, data_dir: str, published_on: dt.date, run_year: int) -> DataFrame:
+    """One further publication of the register, loaded and enriched like a delivery."""
+    work = storage.new_work_dir(spark, f"publication-{published_on}")
+    return enriched_delivery(spark, data_dir, work, run_year, CFG, tables.later_deliveries(spark, data_dir, published_on))
+
+
+def apply_publications(spark: SparkSession, data_dir: str, store: HistoryStore, until: dt.date | None = None) -> list[RunReport]:
+    """Fold every further publication (up to ``until``) that no run has applied yet into
+    the history, oldest first, each at its own date.  Repeating it changes nothing."""
+    applied = {r.publication or r.run_date for r in store.published()}
+    pending = [p for p in tables.later_publications(spark, data_dir) if p not in applied and (until is None or p <= until)]
+    return [store.run(enriched_publication(spark, data_dir, p, p.year), p) for p in pending]
+
+
+def stored_history(spark: SparkSession, data_dir: str, history_path: str | None = None) -> HistoryStore:
+    """The history at ``history_path``, first built up to the delivery if there is none;
+    without a path, a copy that the caller may change."""
+    if history_path is None:
+        return _full(spark, data_dir).copy_to(f"{storage.new_work_dir(spark, 'history')}/history")
+    store = HistoryStore(spark, history_path, CFG)
+    if not store.exists():
+        store = _full(spark, data_dir).copy_to(history_path)
+    return store
+
+
+def _caught_up(spark: SparkSession, data_dir: str) -> HistoryStore:
+    """A history with every publication applied, built once a session like ``history``."""
+    inputs = _input_state(spark, data_dir, tables.EXTRACTS, tables.DELIVERIES, tables.VOTES, tables.SURNAMES, tables.LATER_DELIVERIES)
+    if (inputs, None, None) not in _built:
+        store = stored_history(spark, data_dir)
+        apply_publications(spark, data_dir, store)
+        _built[inputs, None, None] = store
+    return _built[inputs, None, None]
+
+
+def history_catch_up(spark: SparkSession, data_dir: str, history_path: str | None = None, until: dt.date | None = None) -> DataFrame:
+    """The change history after every publication not yet applied (up to ``until``).
+
+    With ``history_path`` the history stored there is updated in place: late
+    deliveries are folded in by date, and what its ledger already has is skipped, also
+    after a stop.  Without, the result is that of a fresh history."""
+    if history_path is None and until is None:
+        return _caught_up(spark, data_dir).read()
+    store = stored_history(spark, data_dir, history_path)
+    apply_publications(spark, data_dir, store, until)
+    return store.read()
+
+
+def history_replace_month(spark: SparkSession, data_dir: str, run_date: dt.date = DELIVERY_DATE,
+                          publication: dt.date = dt.date(2023, 4, 24), history_path: str | None = None) -> DataFrame:
+    """The change history after the last run, of ``run_date``, was replaced by a corrected
+    publication, as if the faulty delivery had never reached it."""
+    store = stored_history(spark, data_dir, history_path)
+    store.replace(enriched_publication(spark, data_dir, publication, run_date.year), run_date, publication)
+    return store.read()
+
+
+def named_history_table(spark: SparkSession, data_dir: str, table: str | None = None,
+                        installed: dt.date = dt.date(2023, 3, 1)) -> DataFrame:
+    """The monthly service on a fresh installation: the history under a table name, created by the
+    first extract since ``installed`` and updated by the delivery and every further publication.
+
+    Called again with the same ``table`` it applies only what is new.  Without a name, a new
+    table in a work folder is used."""
+    location = None if table else storage.new_work_dir(spark, "named-history")
+    store = NamedHistory(spark, table or f"register_history_{location[-12:]}", CFG, location)
+    work = storage.new_work_dir(spark, "installation")
+    done = {r.run_date for r in store.published()}
+    pending = [d for d in extract_runs(spark, data_dir) if installed <= d < DELIVERY_DATE and d not in done]
+    if pending:
+        enriched = enriched_extracts(spark, data_dir, work, pending, CFG)
+        for d in pending:
+            store.run(extract(enriched, d), d)
+    if DELIVERY_DATE not in done:
+        store.run(enriched_delivery(spark, data_dir, work, DELIVERY_DATE.year, CFG), DELIVERY_DATE)
+    apply_publications(spark, data_dir, store)
+    return store.read()
+
+
 # ---- the monthly step in detail ---------------------------------------------------------
 
 def _incoming(spark: SparkSession, data_dir: str) -> tuple[HistoryStore, DataFrame]:
@@ -197,6 +290,18 @@ def monthly_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _full(spark, data_dir).ledger().select("run_date", "closed", "added", "open_after", "total_after")
 
 
+def history_compaction_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and closing month: the files, bytes and rows that the history held after the run, as
+    recorded when it published.  Many small files in the open partition call for compaction."""
+    held = _caught_up(spark, data_dir).ledger().select("run_date", F.explode("partitions").alias("p"))
+    return held.select("run_date", "p.closing_month", "p.files", "p.bytes", "p.rows")
+
+
+def voter_version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per voter, the steps of the change history and the columns that changed at each."""
+    return version_steps(_full(spark, data_dir).read(), CFG.key)
+
+
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voters with several open versions or a version ending before it starts."""
     h = _full(spark, data_dir).read()

@@ -24,6 +24,13 @@ That order makes runs restartable and idempotent:
 
 Staging is itself the materialisation that cuts the lineage between runs:
 every step reads the previous history from storage, never from a plan.
+
+Every stored version carries the run that opened it and the run that closed it.
+So the last run can be *replaced*: without the versions it opened, and with those it
+closed open again, the two partitions are what they were before it, and the
+corrected snapshot is folded into that state by the same protocol.
+
+``NamedHistory`` keeps the same history as tables of Spark's catalog.
 """
 
 from __future__ import annotations
@@ -33,36 +40,48 @@ import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from rollkeeper import storage
-from rollkeeper.config import DEFAULT_CONFIG, RegisterConfig
+from rollkeeper.config import DEFAULT_CONFIG, VALID_TO, RegisterConfig
 from rollkeeper.functions.dates import as_date, closing_date
-from rollkeeper.operators.schema import align_to_target, refuse_empty, reject_new_columns, require_key
-from rollkeeper.operators.scd2 import PARTITION_COLUMN, apply_step, with_first_load_dates, with_run_dates
+from rollkeeper.operators.schema import (
+    align_to_target, new_columns, refuse_empty, reject_new_columns, require_key, schema_from_names)
+from rollkeeper.operators.scd2 import (
+    CLOSED_BY, OPENED_BY, PARTITION_COLUMN, STORE_COLUMNS, apply_step, with_first_load_dates, with_run_dates)
 
 log = logging.getLogger(__name__)
 
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of a null partition value
+
 LEDGER_SCHEMA = StructType([
     StructField("run_date", DateType()), StructField("kind", StringType()),
     StructField("closed", LongType()), StructField("added", LongType()),
     StructField("open_after", LongType()), StructField("total_after", LongType()),
     StructField("schema_json", StringType()),
+    StructField("publication", DateType()),  # the register's publication that the run applied
+    StructField("partitions", ArrayType(StructType([  # what the history holds after the run
+        StructField("closing_month", DateType()), StructField("files", LongType()),
+        StructField("bytes", LongType()), StructField("rows", LongType())]))),
 ])
 
 
 @dataclass(frozen=True)
 class RunReport:
     run_date: dt.date
-    outcome: str   # 'first_load', 'incremental', 'resumed' or 'skipped'
+    outcome: str   # 'first_load', 'incremental', 'replaced', 'resumed' or 'skipped'
     closed: int
     added: int
     open_after: int
     total_after: int
 
 
+def _full_schema(schema: StructType) -> StructType:
+    return StructType([*schema.fields, *(StructField(c, DateType()) for c in STORE_COLUMNS)])
+
+
 class HistoryStore:
     """A register change history stored as Parquet, partitioned by closing month."""
 
@@ -75,135 +94,251 @@ class HistoryStore:
         self.staging_path = f"{self.path}/_staging"
         self._staged_here: set[str] = set()
 
-    # ---- reading -----------------------------------------------------------
+    # ---- where things are stored ---------------------------------------------
 
     def ledger(self) -> DataFrame:
-        if not storage.list_names(self.spark, self.ledger_path):
+        """One row per published run."""
+        if not self.exists():
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.ledger_path}/*")
 
+    def exists(self) -> bool:
+        return bool(storage.list_names(self.spark, self.ledger_path))
+
+    def _read_data(self, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.data_path)
+
+    def _write_data(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has, and no others."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION_COLUMN).parquet(self.data_path))
+
+    def _write_ledger(self, entry: DataFrame, run_date: dt.date) -> None:
+        entry.write.mode("overwrite").parquet(f"{self.ledger_path}/{run_date:%Y-%m-%d}")
+
+    def _data_folder(self) -> str:
+        return self.data_path
+
+    def _staged(self, run_date: dt.date) -> str:
+        return f"{self.staging_path}/{run_date:%Y-%m-%d}"
+
+    def _write_staged(self, run_date: dt.date, part: str, rows: DataFrame) -> None:
+        folder = self._staged(run_date)
+        if not storage.exists(self.spark, folder):
+            self._staged_here.add(folder)
+        rows.write.mode("overwrite").parquet(f"{folder}/{part}")
+
+    def _read_staged(self, run_date: dt.date, part: str, schema: StructType) -> DataFrame | None:
+        """A complete part of a staged run, if there is one."""
+        folder = f"{self._staged(run_date)}/{part}"
+        return self.spark.read.schema(schema).parquet(folder) if storage.exists(self.spark, f"{folder}/_SUCCESS") else None
+
+    def _drop_staged(self, run_date: dt.date) -> None:
+        folder = self._staged(run_date)
+        if folder in self._staged_here:  # what a stopped run left is not this run's to delete
+            storage.remove_own(self.spark, folder)
+            self._staged_here.discard(folder)
+
+    # ---- reading -----------------------------------------------------------
+
     def published(self) -> list:
         """Ledger rows in run order (one per published run: a short list)."""
         return sorted(self.ledger().collect(), key=lambda r: r.run_date)
 
-    def exists(self) -> bool:
-        return bool(storage.list_names(self.spark, self.ledger_path))
-
     def schema(self) -> StructType:
+        return self._schema_after(self._last_run())
+
+    def _last_run(self):
         runs = self.published()
         if not runs:
             raise FileNotFoundError(f"no history at {self.path}")
-        return StructType.fromJson(json.loads(runs[-1].schema_json))
-
-    def _stored(self, schema: StructType | None = None) -> DataFrame:
-        schema = schema or self.schema()
-        full = StructType(list(schema.fields) + [StructField(PARTITION_COLUMN, DateType())])
-        return self.spark.read.schema(full).parquet(self.data_path)
+        return runs[-1]
+
+    @staticmethod
+    def _schema_after(run) -> StructType:
+        return StructType.fromJson(json.loads(run.schema_json))
+
+    def _stored(self, run=None, schema: StructType | None = None) -> DataFrame:
+        """Every version as stored, after the last run.  A replaced run can leave a
+        closing month without rows; its files are no part of the history any more."""
+        run = run or self._last_run()
+        rows = self._read_data(_full_schema(schema or self._schema_after(run)))
+        if run.partitions is None:
+            return rows
+        months = [F.lit(p.closing_month) for p in run.partitions if p.closing_month]
+        return rows.where(F.col(PARTITION_COLUMN).isNull() | F.col(PARTITION_COLUMN).isin(*months))
 
     def read(self) -> DataFrame:
         """Every version of every voter."""
-        return self._stored().drop(PARTITION_COLUMN)
+        return self._stored().drop(*STORE_COLUMNS)
 
-    def open_rows(self, schema: StructType | None = None) -> DataFrame:
+    def open_rows(self) -> DataFrame:
         """Open versions; reads only the open partition."""
-        return self._stored(schema).where(F.col(PARTITION_COLUMN).isNull()).drop(PARTITION_COLUMN)
+        return self._stored().where(F.col(PARTITION_COLUMN).isNull()).drop(*STORE_COLUMNS)
 
-    def closed_in(self, month: dt.date, schema: StructType | None = None) -> DataFrame:
+    def closed_in(self, month: dt.date) -> DataFrame:
         """Versions closed in one month; reads only that partition."""
-        return self._stored(schema).where(F.col(PARTITION_COLUMN) == F.lit(month)).drop(PARTITION_COLUMN)
+        return self._stored().where(F.col(PARTITION_COLUMN) == F.lit(month)).drop(*STORE_COLUMNS)
 
     # ---- running -------------------------------------------------------------
 
-    def run(self, snapshot: DataFrame, run_date: dt.date | str) -> RunReport:
-        """Fold one enriched snapshot (validity dates empty) into the history."""
+    def run(self, snapshot: DataFrame, run_date: dt.date | str, publication: dt.date | None = None,
+            widen: bool = False) -> RunReport:
+        """Fold one enriched snapshot (validity dates empty) into the history.
+
+        ``publication`` tells which publication of the register the snapshot is; by default
+        that of the run date.  With ``widen``, columns that only the snapshot has are added
+        to the history, empty in every stored version, instead of stopping the run."""
         run_date = as_date(run_date)
-        published = self.published()
-        if any(r.run_date == run_date for r in published):
+        published = self._finish_replacement()
+        done = next((r for r in published if r.run_date == run_date), None)
+        if done:
             log.info("run %s already published: skipped", run_date)
-            last = next(r for r in published if r.run_date == run_date)
-            return RunReport(run_date, "skipped", 0, 0, last.open_after, last.total_after)
+            return RunReport(run_date, "skipped", 0, 0, done.open_after, done.total_after)
         if published and published[-1].run_date > run_date:
             raise ValueError(f"run {run_date} is older than the last published run {published[-1].run_date}")
-        manifest = self._manifest(run_date)
-        outcome = "resumed"
-        if manifest is None:
-            manifest = self._stage(snapshot, run_date, published)
-            outcome = manifest.kind
-        self._publish(manifest)
-        log.info("run %s published: %d versions closed, %d added, %d open, %d stored",
-                 run_date, manifest.closed, manifest.added, manifest.open_after, manifest.total_after)
-        return RunReport(run_date, outcome, manifest.closed, manifest.added,
-                         manifest.open_after, manifest.total_after)
+        return self._stage_and_publish(snapshot, run_date, published, publication or run_date, widen)
+
+    def replace(self, snapshot: DataFrame, run_date: dt.date | str, publication: dt.date | str) -> RunReport:
+        """Put a corrected snapshot in the place of the one that the last run, of ``run_date``,
+        applied, as if the faulty one had never reached the history.
+
+        The ledger then says that the run stands for ``publication``; asking for that again
+        changes nothing.  An empty snapshot or a new column leaves everything as it was."""
+        run_date, publication = as_date(run_date), as_date(publication)
+        published = self._finish_replacement()
+        if not published or published[-1].run_date != run_date:
+            raise ValueError(f"only the last run can be replaced, and that is not the run of {run_date}")
+        last = published[-1]
+        if last.publication == publication:
+            return RunReport(run_date, "skipped", 0, 0, last.open_after, last.total_after)
+        if last.publication is None:
+            raise ValueError(f"run {run_date} did not record which versions it opened and closed")
+        return self._stage_and_publish(snapshot, run_date, published[:-1], publication, replaced=last)
 
     def stage(self, snapshot: DataFrame, run_date: dt.date | str):
         """Only stage a run (the first half of ``run``); publishing is left
         to a later ``run`` with the same run date."""
         run_date = as_date(run_date)
-        return self._manifest(run_date) or self._stage(snapshot, run_date, self.published())
+        return self._manifest(run_date) or self._stage(snapshot, run_date, self.published(), run_date)
+
+    def copy_to(self, path: str) -> HistoryStore:
+        """An independent copy of the history and its ledger in a new folder."""
+        copy = HistoryStore(self.spark, path, self.cfg)
+        self._stored().write.partitionBy(PARTITION_COLUMN).parquet(copy.data_path)
+        for run in self.published():
+            copy._write_ledger(self.spark.createDataFrame([run], LEDGER_SCHEMA), run.run_date)
+        return copy
+
+    def _stage_and_publish(self, snapshot: DataFrame, run_date: dt.date, published: list, publication: dt.date,
+                           widen: bool = False, replaced=None) -> RunReport:
+        manifest = self._manifest(run_date)
+        outcome = "resumed"
+        if manifest is None or manifest.publication != publication:
+            manifest = self._stage(snapshot, run_date, published, publication, widen, replaced)
+            outcome = "replaced" if replaced else manifest.kind
+        manifest = self._publish(manifest)
+        log.info("run %s published: %d versions closed, %d added, %d open, %d stored",
+                 run_date, manifest.closed, manifest.added, manifest.open_after, manifest.total_after)
+        return RunReport(run_date, outcome, manifest.closed, manifest.added, manifest.open_after, manifest.total_after)
 
-    def _staged(self, run_date: dt.date) -> str:
-        return f"{self.staging_path}/{run_date:%Y-%m-%d}"
+    def _finish_replacement(self) -> list:
+        """Published runs, after publishing a replacement that a stopped job had staged in full."""
+        published = self.published()
+        if published:
+            staged = self._manifest(published[-1].run_date)
+            if staged and staged.kind == "replacement" and staged.publication != published[-1].publication:
+                self._publish(staged)
+                return self.published()
+        return published
 
     def _manifest(self, run_date: dt.date):
-        folder = f"{self._staged(run_date)}/manifest"
-        if not storage.exists(self.spark, f"{folder}/_SUCCESS"):
-            return None
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(folder).collect()[0]
-
-    def _stage(self, snapshot: DataFrame, run_date: dt.date, published: list):
+        manifest = self._read_staged(run_date, "manifest", LEDGER_SCHEMA)
+        return manifest.where(F.col("run_date") == F.lit(run_date)).first() if manifest is not None else None
+
+    def _before(self, last, run_date: dt.date, replaced) -> tuple[DataFrame, DataFrame]:
+        """The open versions and those closed in the run's month, as they were before the run."""
+        month = F.col(PARTITION_COLUMN)
+        rows = self._stored(replaced or last, self._schema_after(last))
+        open_rows = rows.where(month.isNull())
+        closed = rows.where(month == F.lit(closing_date(run_date)))
+        if replaced:
+            earlier = ~F.col(OPENED_BY).eqNullSafe(F.lit(run_date))
+            of_run = F.col(CLOSED_BY).eqNullSafe(F.lit(run_date))
+            never = F.lit(None).cast("date")
+            open_rows = open_rows.where(earlier).unionByName(
+                closed.where(of_run).withColumns({VALID_TO: never, CLOSED_BY: never, PARTITION_COLUMN: never}))
+            closed = closed.where(~of_run)
+        return open_rows.drop(PARTITION_COLUMN), closed.drop(PARTITION_COLUMN)
+
+    def _stage(self, snapshot: DataFrame, run_date: dt.date, published: list, publication: dt.date,
+               widen: bool = False, replaced=None):
         cfg = self.cfg
         key = cfg.key
-        if not storage.exists(self.spark, self._staged(run_date)):
-            self._staged_here.add(self._staged(run_date))
+        opened = {OPENED_BY: F.lit(run_date), CLOSED_BY: F.lit(None).cast("date")}
         if not published:
             kind = "first_load"
             schema = snapshot.schema
             refuse_empty(snapshot)
             rows = (require_key(with_first_load_dates(snapshot, cfg), key)
-                    .withColumn("_change", F.lit("added"))
-                    .withColumn(PARTITION_COLUMN, F.lit(None).cast("date")))
-            prev_total = 0
+                    .withColumns({**opened, "_change": F.lit("added"), PARTITION_COLUMN: F.lit(None).cast("date")}))
+            before = []
         else:
             kind = "incremental"
-            schema = StructType.fromJson(json.loads(published[-1].schema_json))
+            last = published[-1]
+            schema = self._schema_after(last)
+            if widen:
+                added = new_columns(snapshot.columns, schema.fieldNames())
+                log.info("run %s adds columns to the history: %s", run_date, added)
+                schema = StructType([*schema.fields, *schema_from_names(added, cfg).fields])
+                last = Row(**{**last.asDict(), "schema_json": schema.json()})
             reject_new_columns(snapshot.columns, schema.fieldNames())
             aligned = align_to_target(snapshot, schema)
-            dated = require_key(with_run_dates(aligned, run_date, cfg), key)
+            dated = require_key(with_run_dates(aligned, run_date, cfg), key).withColumns(opened)
             # The incoming snapshot is staged once: the step reads it twice
             # (fingerprints, then the rows to insert), and a bad key fails
             # here, before anything of the history is touched.
-            incoming = f"{self._staged(run_date)}/incoming"
-            dated.write.mode("overwrite").parquet(incoming)
-            dated = self.spark.read.schema(dated.schema).parquet(incoming)
+            self._write_staged(run_date, "incoming", dated)
+            dated = self._read_staged(run_date, "incoming", dated.schema)
             refuse_empty(dated)
-            close = closing_date(run_date)
-            rows = apply_step(self.open_rows(schema), dated, run_date, self.closed_in(close, schema), key).rows
-            prev_total = published[-1].total_after
+            open_rows, closed = self._before(last, run_date, replaced)
+            rows = apply_step(open_rows, dated, run_date, closed, key).rows
+            rows = rows.withColumn(CLOSED_BY, F.when(F.col("_change") == "closed", F.lit(run_date)).otherwise(F.col(CLOSED_BY)))
+            before = last.partitions or self._count_by_month(last)
         change = F.col("_change")
         observed = Observation(f"step_{run_date:%Y%m%d}")
         rows = rows.observe(
             observed,
             F.count(F.when(change == "closed", 1)).alias("closed"),
             F.count(F.when(change == "added", 1)).alias("added"),
-            F.count(F.when(change.isin("kept", "added"), 1)).alias("open_after"))
-        folder = self._staged(run_date)
-        (rows.drop("_change").write.mode("overwrite")
-         .partitionBy(PARTITION_COLUMN).parquet(f"{folder}/rows"))
+            F.count(F.when(change.isin("kept", "added"), 1)).alias("open_after"),
+            F.count(F.when(change.isin("closed", "earlier"), 1)).alias("closed_in_month"))
+        self._write_staged(run_date, "rows", rows.drop("_change"))
         m = observed.get
-        manifest = (run_date, kind, int(m["closed"]), int(m["added"]), int(m["open_after"]),
-                    int(prev_total + m["added"]), schema.json())
-        self.spark.createDataFrame([manifest], LEDGER_SCHEMA).coalesce(1) \
-            .write.mode("overwrite").parquet(f"{folder}/manifest")
+        month = closing_date(run_date)
+        counts = {p.closing_month: p.rows for p in before if p.closing_month not in (None, month)}
+        counts |= {None: m["open_after"], month: m["closed_in_month"]}
+        manifest = (run_date, "replacement" if replaced else kind, m["closed"], m["added"], m["open_after"], sum(counts.values()),
+                    schema.json(), publication, [(c, None, None, n) for c, n in counts.items() if n])
+        self._write_staged(run_date, "manifest", self.spark.createDataFrame([manifest], LEDGER_SCHEMA).coalesce(1))
         return self._manifest(run_date)
 
-    def _publish(self, manifest) -> None:
-        schema = StructType.fromJson(json.loads(manifest.schema_json))
-        full = StructType(list(schema.fields) + [StructField(PARTITION_COLUMN, DateType())])
-        folder = self._staged(manifest.run_date)
-        (self.spark.read.schema(full).parquet(f"{folder}/rows")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(self.data_path))
-        self.spark.createDataFrame([tuple(manifest)], LEDGER_SCHEMA).coalesce(1) \
-            .write.mode("overwrite").parquet(f"{self.ledger_path}/{manifest.run_date:%Y-%m-%d}")
-        if folder in self._staged_here:  # what a stopped run left is not this run's to delete
-            storage.remove_own(self.spark, folder)
+    def _count_by_month(self, run) -> list:
+        """Rows of each partition, for a history whose ledger doesn't tell."""
+        return (self._stored(run).groupBy(F.col(PARTITION_COLUMN).alias("closing_month"))
+                .agg(F.count(F.lit(1)).alias("rows")).collect())
+
+    def _publish(self, manifest):
+        """Put the staged rows in place and write the ledger row, with the files that now hold them."""
+        self._write_data(self._read_staged(manifest.run_date, "rows", _full_schema(self._schema_after(manifest))))
+        files = storage.partition_files(self.spark, self._data_folder())
+        entry = manifest.asDict()
+        entry["partitions"] = [(p.closing_month, *files[str(p.closing_month or NO_MONTH)], p.rows) for p in manifest.partitions]
+        if manifest.kind == "replacement":
+            entry["kind"] = "incremental" if self._has_run_before(manifest.run_date) else "first_load"
+        self._write_ledger(self.spark.createDataFrame([tuple(entry.values())], LEDGER_SCHEMA).coalesce(1), manifest.run_date)
+        self._drop_staged(manifest.run_date)
+        return manifest
+
+    def _has_run_before(self, run_date: dt.date) -> bool:
+        return any(r.run_date < run_date for r in self.published())

@@ -19,7 +19,7 @@ from rollkeeper import storage
 from rollkeeper.config import DEFAULT_CONFIG, RegisterConfig
 from rollkeeper.functions.cleaning import coerce_by_name, is_missing
 from rollkeeper.operators.enrich import enrich_snapshot
-from rollkeeper.sources import tables
+from rollkeeper.sources import landed, tables
 from rollkeeper.sources.archives import ParsedParts, collect_headers, parse_parts, register_lines
 
 PROVENANCE = ("archive_name", "member_name", "line_no")
@@ -62,26 +62,28 @@ class LoadedDelivery:
         return self.parts.columns
 
 
-def land_register_lines(deliveries: DataFrame, work_dir: str, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
+def land_register_lines(deliveries: DataFrame, work_dir: str, cfg: RegisterConfig = DEFAULT_CONFIG,
+                        multiline: bool = False) -> DataFrame:
     """Expand and decode the register members once, into a work table; every
     later step (headers, parsing, quarantine) reads that table."""
     path = f"{work_dir}/lines"
-    register_lines(deliveries, cfg).write.mode("overwrite").parquet(path)
+    register_lines(deliveries, cfg, multiline).write.mode("overwrite").parquet(path)
     return deliveries.sparkSession.read.parquet(path)
 
 
 def load_delivery(deliveries: DataFrame, work_dir: str, cfg: RegisterConfig = DEFAULT_CONFIG,
-                  lines: DataFrame | None = None, columns: Iterable[str] | None = None) -> LoadedDelivery:
+                  lines: DataFrame | None = None, columns: Iterable[str] | None = None,
+                  multiline: bool = False) -> LoadedDelivery:
     """Zipped delivery -> typed register snapshot.
 
     Members are selected by the file-name token, decoded from code page 437,
     stacked by header name; over-long lines are quarantined, keyless lines
     dropped, and every column typed by name.  A key that is present but not
     an integer fails the job.  ``columns`` limits what is stored and typed to
-    those columns and the key.
+    those columns and the key.  With ``multiline``, quoted fields may hold line breaks.
     """
-    lines = lines if lines is not None else land_register_lines(deliveries, work_dir, cfg)
-    parts = parse_parts(lines, collect_headers(lines))
+    lines = lines if lines is not None else land_register_lines(deliveries, work_dir, cfg, multiline)
+    parts = parse_parts(lines, collect_headers(lines), multiline)
     # The stacked text is stored once: typing then runs as its own stage,
     # and every use of the snapshot starts from columnar text.
     wanted = set(parts.columns if columns is None else columns) | {cfg.key}
@@ -110,14 +112,24 @@ def write_delivery(loaded: LoadedDelivery, work_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work_dir}/snapshot")
 
 
+def enrich_landed_files(spark: SparkSession, folder: str, surname_file: str, votes: DataFrame, run_year: int,
+                        work_dir: str | None = None, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The enriched register snapshot from files as they were received: zip archives and
+    loose text parts anywhere below ``folder``, and the surname list as a text file.
+    Skipped and loaded rows are counted in the work folder's ``load_report``."""
+    work = work_dir or storage.new_work_dir(spark, "landed-files")
+    snapshot = write_delivery(load_delivery(landed.received_files(spark, folder), work, cfg), work)
+    return enrich_snapshot(snapshot, votes, landed.surname_list(spark, surname_file), run_year, cfg)
+
+
 # ---- enrichment and history ------------------------------------------------------------
 
-def enriched_extracts(spark: SparkSession, data_dir: str, work_dir: str,
+def enriched_extracts(spark: SparkSession, data_dir: str, work_dir: str, dates: list[dt.date],
                       cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every extract typed and enriched in one pass (run year = extract
+    """The extracts of these dates typed and enriched in one pass (run year = extract
     year), stored partitioned by extract date so each monthly step reads
     only its own month."""
-    typed = typed_extracts(tables.extracts(spark, data_dir), cfg)
+    typed = typed_extracts(tables.extracts(spark, data_dir).where(F.col("extracted_on").isin(dates)), cfg)
     enriched = enrich_snapshot(typed, tables.votes(spark, data_dir), tables.surname_stats(spark, data_dir),
                                F.year("extracted_on"), cfg, keep=("extracted_on",))
     path = f"{work_dir}/enriched_extracts"
@@ -126,8 +138,9 @@ def enriched_extracts(spark: SparkSession, data_dir: str, work_dir: str,
 
 
 def enriched_delivery(spark: SparkSession, data_dir: str, work_dir: str, run_year: int,
-                      cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
-    loaded = load_delivery(tables.deliveries(spark, data_dir), work_dir, cfg)
+                      cfg: RegisterConfig = DEFAULT_CONFIG, deliveries: DataFrame | None = None) -> DataFrame:
+    """These archives (by default those of ``roll_deliveries``) loaded and enriched."""
+    loaded = load_delivery(tables.deliveries(spark, data_dir) if deliveries is None else deliveries, work_dir, cfg)
     snapshot = write_delivery(loaded, work_dir)
     return enrich_snapshot(snapshot, tables.votes(spark, data_dir), tables.surname_stats(spark, data_dir),
                            run_year, cfg)

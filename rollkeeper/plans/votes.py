@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollkeeper.config import DEFAULT_CONFIG
-from rollkeeper.operators.enrich import filter_election_votes as _filter_election_votes
+from rollkeeper.operators import enrich
 from rollkeeper.sources import tables
 
 VOTE_COLUMNS = ("VOTER_ID", "ELECTION_DATE", "ELECTION_TYPE", "ELECTION_DESCRIPTION", "VOTING_METHOD",
@@ -24,7 +24,7 @@ def utc_date(ts) -> F.Column:
 
 def filter_election_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballots of the nine configured elections, or with no election date."""
-    return _filter_election_votes(tables.votes(spark, data_dir), DEFAULT_CONFIG).select(*VOTE_COLUMNS)
+    return enrich.filter_election_votes(tables.votes(spark, data_dir), DEFAULT_CONFIG).select(*VOTE_COLUMNS)
 
 
 FILTER_ELECTION_VOTES_SQL = """
@@ -35,6 +35,29 @@ WHERE ELECTION_DATE IS NULL OR ELECTION_DATE IN ('2022-11-08', '2020-11-03', '20
 """
 
 
+def participation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every voter's ballots in each configured election, one column per election."""
+    return enrich.participation_matrix(tables.votes(spark, data_dir), DEFAULT_CONFIG)
+
+
+PARTICIPATION_MATRIX_SQL = """
+SELECT VOTER_ID,
+       count(*) FILTER (ELECTION_DATE = '2022-11-08') AS "2022-11-08",
+       count(*) FILTER (ELECTION_DATE = '2020-11-03') AS "2020-11-03",
+       count(*) FILTER (ELECTION_DATE = '2018-11-06') AS "2018-11-06",
+       count(*) FILTER (ELECTION_DATE = '2016-11-08') AS "2016-11-08",
+       count(*) FILTER (ELECTION_DATE = '2014-11-04') AS "2014-11-04",
+       count(*) FILTER (ELECTION_DATE = '2022-06-28') AS "2022-06-28",
+       count(*) FILTER (ELECTION_DATE = '2020-06-30') AS "2020-06-30",
+       count(*) FILTER (ELECTION_DATE = '2018-06-26') AS "2018-06-26",
+       count(*) FILTER (ELECTION_DATE = '2016-06-28') AS "2016-06-28"
+FROM vote_history
+WHERE ELECTION_DATE IS NULL OR ELECTION_DATE IN ('2022-11-08', '2020-11-03', '2018-11-06', '2016-11-08',
+      '2014-11-04', '2022-06-28', '2020-06-30', '2018-06-26', '2016-06-28')
+GROUP BY VOTER_ID
+"""
+
+
 def turnout_by_election_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballots and distinct voters per election and county."""
     return (tables.votes(spark, data_dir)

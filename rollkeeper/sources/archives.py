@@ -2,9 +2,10 @@
 
 A delivery is a set of zip archives, each holding one or more comma-separated
 text members in code page 437 with their own header line.  Expansion runs as
-a Spark job, one archive per task (a zip cannot be split); everything after
-it -- decoding, field counting, CSV parsing and the by-name stack of parts --
-is built-in Spark expressions.
+a Spark job in two steps: archives are cut into their members, still compressed, by
+the zip's own directory, and the members spread over tasks, so one large archive
+keeps many tasks busy.  Everything after that -- decoding, field counting, CSV
+parsing and the by-name stack of parts -- is built-in Spark expressions.
 
 Only per-member metadata (the header of each member) reaches the Spark driver: the
 output schema depends on the headers, so they have to be known to plan.
@@ -15,7 +16,10 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
+import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import IO
@@ -44,10 +48,16 @@ MEMBER_LINE_SCHEMA = StructType([
 
 MEMBER_SCHEMA = StructType([
     StructField("archive_name", StringType()),
+    StructField("digest", StringType()),   # of the archive: name and digest tell archives apart
+    StructField("place", LongType()),      # of the member in its archive
     StructField("member_name", StringType()),
     StructField("bytes", LongType()),
 ])
 
+# A member's own part of its archive, compressed as it is there.
+PACKED_MEMBER_SCHEMA = StructType([*MEMBER_SCHEMA, StructField("method", LongType()),
+                                   StructField("crc", LongType()), StructField("data", BinaryType())])
+
 # Code page 437 maps bytes 0-127 to ASCII; these are its characters for
 # bytes 128-255, taken from Python's codec, paired with the Latin-1
 # characters that a byte-for-byte decode produces for the same bytes.
@@ -62,27 +72,10 @@ _BLOCK = 1 << 24          # bytes read from a member at a time
 _ROWS_PER_BATCH = 20_000  # lines per Arrow batch handed back to Spark
 
 
-def distinct_archives(deliveries: DataFrame) -> DataFrame:
-    """One row per distinct archive (same name and bytes count once), spread
-    so that archives expand in parallel: a hash repartition on the identity
-    satisfies the de-duplication, and an explicit partition count keeps
-    adaptive execution from packing all archives into one task."""
-    spark = deliveries.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return (deliveries
-            .select("archive_name", "content", F.sha2("content", 256).alias("digest"))
-            .repartition(parts, "archive_name", "digest")
-            .dropDuplicates(["archive_name", "digest"])
-            .select("archive_name", "content"))
-
-
-def _split_lines(fh) -> Iterator[list[bytes]]:
-    """Lines of a member without their LF (and a CR before it), read in blocks."""
+def _split_lines(blocks: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Lines of a member without their LF (and a CR before it), block by block."""
     rest = b""
-    while True:
-        block = fh.read(_BLOCK)
-        if not block:
-            break
+    for block in blocks:
         parts = (rest + block).split(b"\n")
         rest = parts.pop()
         yield [p[:-1] if p.endswith(b"\r") else p for p in parts]
@@ -90,6 +83,54 @@ def _split_lines(fh) -> Iterator[list[bytes]]:
         yield [rest[:-1] if rest.endswith(b"\r") else rest]
 
 
+# Whole fields with the comma behind them; a quoted one, to its closing quote; the rest of one that began on an earlier line.
+_FIELDS = re.compile(rb'(?:(?:"(?:[^"]|"")*+"[^,]*+|(?!")[^,]*+),)*+')
+_QUOTED = re.compile(rb'"(?:[^"]|"")*+"')
+_REST_OF_QUOTED = re.compile(rb'(?:[^"]|"")*+"[^,]*+,?')
+
+
+def _ends_quoted(line: bytes, quoted: bool) -> bool:
+    """Whether a quoted field is open at the end of the line; ``quoted``: whether one was at its start."""
+    if b'"' not in line:
+        return quoted
+    at = 0
+    if quoted:
+        closed = _REST_OF_QUOTED.match(line)
+        if not closed:
+            return True
+        at = closed.end()
+        if not line[:at].endswith(b","):
+            return False
+    last = _FIELDS.match(line, at).end()
+    return line[last:last + 1] == b'"' and not _QUOTED.match(line, last)
+
+
+def _split_records(blocks: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Like ``_split_lines``, but a line break inside a quoted field belongs to the field."""
+    rest, record, quoted = b"", [], False
+    for block in _with_end(blocks):
+        parts = [rest] if block is None else (rest + block).split(b"\n")
+        rest = parts.pop() if block is not None else b""
+        records = []
+        for line in parts:
+            record.append(line)
+            quoted = _ends_quoted(line, quoted)
+            if not quoted:
+                records.append(b"\n".join(record).removesuffix(b"\r"))
+                record = []
+        if block is None:
+            if record:  # the member ends inside quotes
+                records.append(b"\n".join(record))
+            if records and not records[-1]:
+                records.pop()
+        yield records
+
+
+def _with_end(blocks: Iterator[bytes]) -> Iterator[bytes | None]:
+    yield from blocks
+    yield None
+
+
 def _is_archive(name: str, content: bytes) -> bool:
     return name.lower().endswith(".zip") or content[:4] == b"PK\x03\x04"
 
@@ -108,22 +149,61 @@ def _members(name: str, content: bytes, token: str) -> Iterator[tuple[str, IO[by
                     yield info.filename, fh
 
 
-def _expand_archives(batches: Iterator[pd.DataFrame], token: str = "") -> Iterator[pd.DataFrame]:
-    """Lines of the members whose name carries ``token`` in any case."""
+def _inflated(method: int, data: bytes, crc: int) -> Iterator[bytes]:
+    """A member's bytes, block by block; fails if they are damaged."""
+    if method == zipfile.ZIP_STORED:
+        yield data
+        return
+    unpack, seen = zlib.decompressobj(-zlib.MAX_WBITS), 0
+    while not unpack.eof:
+        block = unpack.decompress(data, _BLOCK)
+        if not block and not unpack.eof:
+            raise zipfile.BadZipFile("a member ends too early")
+        data = unpack.unconsumed_tail
+        seen = zlib.crc32(block, seen)
+        yield block
+    if seen != crc:
+        raise zipfile.BadZipFile("a member's checksum is wrong")
+
+
+def _pack_members(batches: Iterator[pd.DataFrame], token: str) -> Iterator[pd.DataFrame]:
+    """The members whose name carries ``token`` in any case, cut out of their archives.  Only the zip's directory
+    is read; members packed in a rare way are unpacked here.  A file that is no archive is its own only member."""
     for pdf in batches:
-        for archive, content in zip(pdf["archive_name"], pdf["content"]):
-            for member, fh in _members(archive, content, token):
-                line_no, header = 0, ""
-                pending: list[bytes] = []
-                for lines in _split_lines(fh):
-                    header = header or hashlib.md5(lines[0] if lines else b"").hexdigest()
-                    pending.extend(lines)
-                    while len(pending) >= _ROWS_PER_BATCH:
-                        chunk, pending = pending[:_ROWS_PER_BATCH], pending[_ROWS_PER_BATCH:]
-                        yield _line_frame(archive, member, line_no, chunk, header)
-                        line_no += len(chunk)
-                if pending:
-                    yield _line_frame(archive, member, line_no, pending, header)
+        for archive, content, digest in zip(pdf["archive_name"], pdf["content"], pdf["digest"]):
+            rows = []
+            if not _is_archive(archive, content):
+                if token.lower() in archive.lower():
+                    rows.append((archive, digest, 0, archive, len(content), zipfile.ZIP_STORED, 0, content))
+            else:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for place, info in enumerate(zf.infolist()):
+                        if info.is_dir() or token.lower() not in info.filename.lower():
+                            continue
+                        names = struct.unpack_from("<HH", content, info.header_offset + 26)
+                        start = info.header_offset + 30 + sum(names)
+                        method, data = info.compress_type, content[start:start + info.compress_size]
+                        if method != zipfile.ZIP_DEFLATED or info.flag_bits & 1:
+                            method, data = zipfile.ZIP_STORED, zf.read(info)
+                        rows.append((archive, digest, place, info.filename, info.file_size, method, info.CRC, data))
+            yield pd.DataFrame(rows, columns=PACKED_MEMBER_SCHEMA.fieldNames())
+
+
+def _expand_members(batches: Iterator[pd.DataFrame], multiline: bool) -> Iterator[pd.DataFrame]:
+    """The lines of each member, or its records if quoted fields may hold line breaks."""
+    for pdf in batches:
+        for row in pdf.itertuples():
+            line_no, header = 0, ""
+            pending: list[bytes] = []
+            for lines in (_split_records if multiline else _split_lines)(_inflated(row.method, row.data, row.crc)):
+                header = header or (hashlib.md5(lines[0]).hexdigest() if lines else "")
+                pending.extend(lines)
+                while len(pending) >= _ROWS_PER_BATCH:
+                    chunk, pending = pending[:_ROWS_PER_BATCH], pending[_ROWS_PER_BATCH:]
+                    yield _line_frame(row.archive_name, row.member_name, line_no, chunk, header)
+                    line_no += len(chunk)
+            if pending:
+                yield _line_frame(row.archive_name, row.member_name, line_no, pending, header)
 
 
 def _first_lines(batches: Iterator[pd.DataFrame], token: str) -> Iterator[pd.DataFrame]:
@@ -150,19 +230,27 @@ def _line_frame(archive: str, member: str, first: int, lines: list[bytes], heade
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
-        for archive, content in zip(pdf["archive_name"], pdf["content"]):
+        for archive, content, digest in zip(pdf["archive_name"], pdf["content"], pdf["digest"]):
             if not _is_archive(archive, content):
-                rows.append((archive, archive, len(content)))
+                rows.append((archive, digest, 0, archive, len(content)))
                 continue
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                rows.extend((archive, i.filename, i.file_size) for i in zf.infolist() if not i.is_dir())
-        yield pd.DataFrame(rows, columns=["archive_name", "member_name", "bytes"])
+                rows.extend((archive, digest, k, i.filename, i.file_size) for k, i in enumerate(zf.infolist()) if not i.is_dir())
+        yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames())
+
+
+def _identified(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select("archive_name", "content", F.sha2("content", 256).alias("digest"))
+
+
+#: What tells one member from another; an archive received twice, with the same name and bytes, counts once.
+MEMBER_KEY = ["archive_name", "digest", "place"]
 
 
 def archive_members(deliveries: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every member of every distinct archive, its uncompressed size, and
-    whether its name carries the register token (any case)."""
-    members = distinct_archives(deliveries).mapInPandas(_list_members, MEMBER_SCHEMA)
+    whether its name carries the register token (any case).  Archives are read where they lie."""
+    members = _identified(deliveries).mapInPandas(_list_members, MEMBER_SCHEMA).dropDuplicates(MEMBER_KEY)
     return members.select("archive_name", "member_name", is_register_member(cfg).alias("matched"), "bytes")
 
 
@@ -170,13 +258,25 @@ def is_register_member(cfg: RegisterConfig = DEFAULT_CONFIG) -> Column:
     return F.lower(F.col("member_name")).contains(cfg.member_token.lower())
 
 
-def member_lines(deliveries: DataFrame, token: str = "") -> DataFrame:
+def member_lines(deliveries: DataFrame, token: str = "", multiline: bool = False) -> DataFrame:
     """Every line of every member (whose name carries ``token``) of every
     distinct archive, as raw bytes, numbered from 1 within its member; header
-    lines included.  ``header`` tells which header a line belongs to."""
+    lines included.  ``header`` tells which header a line belongs to.  With
+    ``multiline`` a line break inside a quoted field doesn't end the line.
+
+    Members are shuffled once, compressed.  That drops repeated archives and gives every
+    task members of its own; the explicit number of partitions keeps adaptive
+    execution from packing them all into one."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _pack_members(batches, token)
+
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _expand_archives(batches, token)
-    return distinct_archives(deliveries).mapInPandas(expand, MEMBER_LINE_SCHEMA)
+        return _expand_members(batches, multiline)
+
+    spark = deliveries.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return (_identified(deliveries).mapInPandas(pack, PACKED_MEMBER_SCHEMA)
+            .repartition(parts, *MEMBER_KEY).dropDuplicates(MEMBER_KEY).mapInPandas(expand, MEMBER_LINE_SCHEMA))
 
 
 def decode_cp437(binary: Column) -> Column:
@@ -185,9 +285,9 @@ def decode_cp437(binary: Column) -> Column:
     return F.translate(F.decode(binary, "ISO-8859-1"), LATIN1_HIGH, CP437_HIGH)
 
 
-def register_lines(deliveries: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
+def register_lines(deliveries: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG, multiline: bool = False) -> DataFrame:
     """Decoded lines of the register members (name carries the token)."""
-    return (member_lines(deliveries, cfg.member_token)
+    return (member_lines(deliveries, cfg.member_token, multiline)
             .select("archive_name", "member_name", "line_no", decode_cp437(F.col("line")).alias("line"), "header"))
 
 
@@ -248,13 +348,13 @@ def _header_table(spark: SparkSession, headers: list[MemberHeader], columns: lis
     return spark.createDataFrame(rows, StructType(fields))
 
 
-def csv_options(width: int) -> dict[str, str]:
+def csv_options(width: int, multiline: bool = False) -> dict[str, str]:
     """CSV parsing options for lines of at most ``width`` fields: doubled
     quotes inside quoted fields, no trimming, and a column bound near the
     real width and a small input buffer (the parser allocates both for
-    every line it parses)."""
+    every line it parses).  With ``multiline``, line breaks inside quotes stay as they are."""
     return {"escape": '"', "mode": "PERMISSIVE", "maxColumns": str(max(64, 2 * width)),
-            "inputBufferSize": "8192"}
+            "inputBufferSize": "8192", "multiLine": str(multiline).lower()}
 
 
 @dataclass
@@ -266,7 +366,7 @@ class ParsedParts:
     quarantined: DataFrame  # over-long lines with their field counts
 
 
-def parse_parts(lines: DataFrame, headers: list[MemberHeader] | None = None) -> ParsedParts:
+def parse_parts(lines: DataFrame, headers: list[MemberHeader] | None = None, multiline: bool = False) -> ParsedParts:
     """Stack register parts by column name.
 
     Each data line is parsed as CSV (double quotes, doubled quotes inside)
@@ -287,7 +387,7 @@ def parse_parts(lines: DataFrame, headers: list[MemberHeader] | None = None) ->
     quarantined = (data.where(F.col("fields") > F.col("header_fields"))
                    .select("archive_name", "member_name", "line_no", "fields", "header_fields", "line"))
     parsed = (data.where(F.col("fields") <= F.col("header_fields"))
-              .withColumn("_csv", F.from_csv(F.col("line"), positional, csv_options(width))))
+              .withColumn("_csv", F.from_csv(F.col("line"), positional, csv_options(width, multiline))))
     values = F.array(*[F.col(f"_csv._c{i}") for i in range(width)])
     rows = parsed.select(
         "archive_name", "member_name", "line_no",
@@ -299,12 +399,12 @@ def parse_parts(lines: DataFrame, headers: list[MemberHeader] | None = None) ->
 def schema_drift(lines: DataFrame, known: list[str]) -> DataFrame:
     """Per member: known columns its header lacks, header columns not known,
     and whether the shared columns appear in another relative order."""
-    header = F.split(F.col("line"), ",", -1)
-    known_arr = F.array(*[F.lit(c) for c in known]) if known else F.array().cast("array<string>")
-    shared_in_header = F.filter(header, lambda x: F.array_contains(known_arr, x))
-    shared_in_known = F.filter(known_arr, lambda x: F.array_contains(header, x))
-    return (lines.where(F.col("line_no") == 1)
-            .select("archive_name", "member_name",
-                    F.filter(known_arr, lambda x: ~F.array_contains(header, x)).alias("missing"),
-                    F.filter(header, lambda x: ~F.array_contains(known_arr, x)).alias("extra"),
-                    (shared_in_header != shared_in_known).alias("reordered")))
+    rows = []
+    for h in collect_headers(lines):
+        there = set(h.columns)
+        shared = [c for c in known if c in there]
+        rows.append((h.header, [c for c in known if c not in there], [c for c in h.columns if c not in known],
+                     shared != [c for c in h.columns if c in known]))
+    drift = lines.sparkSession.createDataFrame(rows, "header string, missing array<string>, extra array<string>, reordered boolean")
+    return (lines.where(F.col("line_no") == 1).join(drift, "header")
+            .select("archive_name", "member_name", "missing", "extra", "reordered"))

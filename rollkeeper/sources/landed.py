@@ -21,6 +21,6 @@ def surname_list(spark: SparkSession, path: str) -> DataFrame:
     """The surname statistics from comma-separated text in code page 437 with a
     header line, in the columns of ``surname_stats``; shares stay text."""
     types = {"rank": "bigint", "count": "bigint", "prop100k": "double", "cum_prop100k": "double"}
-    text = spark.read.csv(path, header=True, encoding="ISO-8859-1")
+    text = spark.read.csv(path, header=True, encoding="ISO-8859-1", escape='"')
     return text.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else
                          F.translate(F.col(c), LATIN1_HIGH, CP437_HIGH).alias(c) for c in text.columns])

@@ -71,6 +71,20 @@ def file_state(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath)))
 
 
+def partition_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Per partition folder of a stored table, by the value in its name: how many data files a reader
+    reads there, and their bytes.  Markers, checksums and temporary files don't count."""
+    fs, jpath = _fs(spark, path)
+    found = {}
+    for folder in fs.listStatus(jpath) if fs.exists(jpath) else []:
+        name = str(folder.getPath().getName())
+        if folder.isDirectory() and "=" in name and name[0] not in "_.":
+            sizes = [f.getLen() for f in fs.listStatus(folder.getPath()) if str(f.getPath().getName())[0] not in "_."]
+            if sizes:
+                found[name.split("=", 1)[1]] = (len(sizes), sum(sizes))
+    return found
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` under a work folder and read it back: cuts the lineage,
     and later steps reread the table instead of computing it again."""

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollkeeper.plans.pipelines import load_delivery
-from rollkeeper.sources.archives import archive_members, member_lines, parse_parts, register_lines
+from rollkeeper.sources.archives import (
+    _split_records, archive_members, header_lines, member_lines, parse_parts, register_lines, schema_drift)
 
 
 def zip_bytes(members: dict[str, bytes]) -> bytes:
@@ -112,3 +113,61 @@ def test_two_archives_of_one_name_load_each_line_once(spark):
         "archive_name string, received_at timestamp, content binary")
     rows = parse_parts(register_lines(deliveries)).rows.select("VOTER_ID", "PARTY").collect()
     assert sorted(map(tuple, rows)) == [("1", "A"), ("2", "B"), ("3", "C")]
+
+
+# ---- quoted line breaks, large archives, quoted headers ---------------------------------------
+
+TOWN = "EX-003_Master_Voter_List_Part1.txt"
+
+
+def delivery_of(spark, members: dict[str, bytes], **packing):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", **packing) as zf:
+        for name, data in members.items():
+            zf.writestr(name, data)
+    return spark.createDataFrame([("a.zip", dt.datetime(2023, 4, 10), buffer.getvalue())],
+                                 "archive_name string, received_at timestamp, content binary")
+
+
+def test_a_quoted_line_break_stays_in_its_field(spark, work_dir):
+    # Made-up records: two-line addresses, doubled quotes, an over-long record and an inch mark inside a plain field.
+    text = (b'VOTER_ID,"ADDRESS",PARTY\r\n1,"12 Elm St\nUnit 5",X\r\n2,"3 ""Old"" Rd\r\n,Rear",Y\r\n'
+            b'3,"a\nb",Z,extra\r\n4,6" Pipe Ln,X\r\n5,"",""\r\n')
+    deliveries = delivery_of(spark, {TOWN: text})
+    loaded = load_delivery(deliveries, f"{work_dir}/records", multiline=True)
+    assert sorted(map(tuple, loaded.snapshot.collect())) == [
+        (1, "12 Elm St\nUnit 5", "X"), (2, '3 "Old" Rd\r\n,Rear', "Y"), (4, '6" Pipe Ln', "X"), (5, None, None)]
+    assert [r.fields for r in loaded.quarantined.collect()] == [4]
+    # Without the option a line is a line: the torn record's second half has no readable key.
+    assert register_lines(deliveries).count() == 9
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 1000])
+def test_records_do_not_depend_on_block_borders(size):
+    text = b'a,"b\r\nc",d\r\n"x""\n",y\n\nlast,"open\n'
+    blocks = (text[i:i + size] for i in range(0, len(text), size))
+    assert [r for part in _split_records(blocks) for r in part] == [b'a,"b\r\nc",d', b'"x""\n",y', b"", b'last,"open\n']
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_one_archive_spreads_over_tasks(spark, method):
+    members = {f"part{i}.txt": b"".join(b"%d,%d\r\n" % (i, k) for k in range(50)) for i in range(12)}
+    lines = member_lines(delivery_of(spark, members, compression=method)).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in lines}) > 1
+    for name, data in members.items():
+        own = sorted((r.line_no, bytes(r.line)) for r in lines if r.member_name == name)
+        assert b"".join(line + b"\r\n" for _, line in own) == data
+
+
+def test_a_damaged_member_fails(spark):
+    deliveries = delivery_of(spark, {TOWN: bytes(range(256)) * 40}, compression=zipfile.ZIP_DEFLATED)
+    content = bytearray(deliveries.first().content)
+    content[100] ^= 0xFF  # deliberately corrupted for the test
+    damaged = deliveries.withColumn("content", F.lit(bytes(content)))
+    with pytest.raises(Exception, match="checksum|too early|Error -3"):
+        member_lines(damaged).collect()
+
+
+def test_drift_reads_quoted_headers(spark):
+    lines = header_lines(delivery_of(spark, {TOWN: b'"PARTY","VOTER_ID","New, one"\r\n1,2,3\r\n'}))
+    assert [tuple(r)[2:] for r in schema_drift(lines, ["VOTER_ID", "PARTY", "COUNTY"]).collect()] == [(["COUNTY"], ["New, one"], True)]

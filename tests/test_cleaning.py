@@ -74,3 +74,10 @@ def test_required_key_fails_on_unreadable_key(spark):
     df = spark.createDataFrame([("abc",)], "VOTER_ID string")
     with pytest.raises(Exception, match="does not parse as an integer"):
         C.coerce_by_name(df, require_key=True).collect()
+
+
+def test_float_text_with_exponents(spark):
+    cells = {"1e25": "10000000000000000000000000.0", "2.5e-20": "0.000000000000000000025", "-1.25E1": "-12.5", "400127E0": "400127.0",
+             ".5e1": "5.0", "00.10e+2": "10.0", "0e5": "0.0", "1e9999": None, "e5": None}
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    assert {r.cell: r.text for r in df.select("cell", C.coerce_float_text("cell").alias("text")).collect()} == cells

@@ -8,8 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rollkeeper import storage
 from rollkeeper.operators.schema import EmptySnapshotError, NewColumnsError
 from rollkeeper.plans.history import HistoryStore
+from rollkeeper.plans.named_history import NamedHistory
 
 SCHEMA = ("VOTER_ID bigint, PARTY string, REGISTRATION_DATE date, PARTY_AFFILIATION_DATE date, "
           "EFFECTIVE_DATE date, VALID_FROM_DATE date, VALID_TO_DATE date")
@@ -128,3 +130,113 @@ def test_null_key_fails(spark, work_dir):
     s = HistoryStore(spark, f"{work_dir}/nullkey")
     with pytest.raises(Exception, match="required"):
         s.run(snapshot(spark, [(None, "A", "2020-01-01")]), dt.date(2023, 2, 15))
+
+
+# ---- replacing the last run --------------------------------------------------------------
+
+MARCH, FAULTY = dt.date(2023, 3, 15), [(1, "X", "2020-01-01"), (4, "A", "2020-01-01"), (11, "A", "2023-03-02")]
+
+
+def test_replaced_run_leaves_no_trace(spark, store, work_dir):
+    store.run(snapshot(spark, FAULTY), MARCH)
+    assert rows_of(store) != expected_rows(EXPECTED)
+    report = store.replace(snapshot(spark, SECOND), MARCH, "2023-03-20")
+    assert rows_of(store) == expected_rows(EXPECTED)
+    assert (report.outcome, report.closed, report.added, report.total_after) == ("replaced", 6, 7, len(EXPECTED))
+    assert [(r.run_date, r.publication) for r in store.published()] == [
+        (dt.date(2023, 2, 15), dt.date(2023, 2, 15)), (MARCH, dt.date(2023, 3, 20))]
+    assert store.replace(snapshot(spark, FAULTY), MARCH, "2023-03-20").outcome == "skipped"
+    assert rows_of(store) == expected_rows(EXPECTED)
+    assert not storage.exists(spark, f"{store.path}/_staging/2023-03-15")
+
+
+def test_replacement_keeps_what_an_earlier_run_of_the_month_did(spark, store, work_dir):
+    store.run(snapshot(spark, SECOND), dt.date(2023, 3, 10))
+    expected = store.copy_to(f"{work_dir}/expected")
+    expected.run(snapshot(spark, FIRST), MARCH)
+    store.run(snapshot(spark, FAULTY), MARCH)
+    store.replace(snapshot(spark, FIRST), MARCH, dt.date(2023, 3, 20))
+    assert rows_of(store) == rows_of(expected)
+
+
+def test_replacement_that_closes_nothing_empties_the_month(spark, store):
+    store.run(snapshot(spark, FAULTY), MARCH)
+    store.replace(snapshot(spark, FIRST), MARCH, "2023-03-20")
+    assert rows_of(store) == expected_rows([(*r, None) for r in FIRST])
+    assert store.closed_in(dt.date(2023, 3, 1)).count() == 0
+    store.run(snapshot(spark, SECOND), dt.date(2023, 3, 28))  # the month's old files don't come back
+    assert rows_of(store) == expected_rows(EXPECTED)
+
+
+def test_refused_replacement_changes_nothing(spark, store):
+    store.run(snapshot(spark, FAULTY), MARCH)
+    before, runs = rows_of(store), store.published()
+    with pytest.raises(EmptySnapshotError):
+        store.replace(snapshot(spark, []), MARCH, "2023-03-20")
+    with pytest.raises(NewColumnsError, match="NEW_FIELD"):
+        store.replace(snapshot(spark, SECOND).withColumn("NEW_FIELD", F.lit("x")), MARCH, "2023-03-20")
+    with pytest.raises(ValueError, match="only the last run"):
+        store.replace(snapshot(spark, SECOND), dt.date(2023, 2, 15), "2023-03-20")
+    assert rows_of(store) == before and store.published() == runs
+
+
+def test_stopped_replacement_is_finished_by_the_next_run(spark, store):
+    store.run(snapshot(spark, FAULTY), MARCH)
+    runs = store.published()
+    store._stage(snapshot(spark, SECOND), MARCH, runs[:-1], dt.date(2023, 3, 20), replaced=runs[-1])  # the job stops here
+    report = HistoryStore(spark, store.path).run(snapshot(spark, SECOND), dt.date(2023, 3, 28))
+    assert (report.closed, report.added) == (0, 0) and rows_of(store) == expected_rows(EXPECTED)
+
+
+def test_widened_history_takes_new_columns(spark, store):
+    wider = snapshot(spark, FIRST).withColumn("SUFFIX", F.when(F.col("VOTER_ID") == 2, "JR"))
+    report = store.run(wider, MARCH, widen=True)
+    assert (report.closed, report.added) == (1, 1)
+    got = {(r.VOTER_ID, r.SUFFIX, r.VALID_TO_DATE) for r in store.read().where("VOTER_ID < 3").collect()}
+    assert got == {(1, None, None), (2, None, dt.date(2023, 3, 1)), (2, "JR", None)}
+
+
+def test_ledger_tells_files_and_rows_of_every_partition(spark, store):
+    store.run(snapshot(spark, SECOND), MARCH)
+    store.run(snapshot(spark, FIRST), dt.date(2023, 4, 15))
+    for run in store.published():
+        assert sum(p.rows for p in run.partitions) == run.total_after
+        assert all(p.files >= 1 and p.bytes >= 1 for p in run.partitions)
+    listed = storage.partition_files(spark, store.data_path)
+    assert {str(p.closing_month or "__HIVE_DEFAULT_PARTITION__"): (p.files, p.bytes) for p in run.partitions} == listed
+    counted = {r[0]: r[1] for r in store.read().groupBy("VALID_TO_DATE").count().collect()}
+    assert {p.closing_month: p.rows for p in run.partitions} == counted
+
+
+# ---- the history under a table name --------------------------------------------------------
+
+def test_named_history(spark, work_dir):
+    named = NamedHistory(spark, "register_history_test", location=work_dir)
+    assert not named.exists()
+    assert named.run(snapshot(spark, FIRST), dt.date(2023, 2, 15)).outcome == "first_load"
+    staged = [t.name for t in spark.catalog.listTables() if "staged" in t.name]
+    assert named.exists() and not staged
+    again = NamedHistory(spark, "register_history_test", location=work_dir)
+    assert again.run(snapshot(spark, SECOND), MARCH).outcome == "incremental"
+    assert rows_of(named) == expected_rows(EXPECTED)
+    again.run(snapshot(spark, [r for r in SECOND if r[0] != 1]), dt.date(2023, 3, 28))  # a second run in one month
+    third = [(*r[:3], "2023-03-01") if r[0] == 1 else r for r in EXPECTED]
+    assert rows_of(named) == expected_rows(third)
+    assert again.run(snapshot(spark, FIRST), dt.date(2023, 3, 28)).outcome == "skipped"
+    with pytest.raises(NewColumnsError):
+        again.run(snapshot(spark, SECOND).withColumn("NEW_FIELD", F.lit("x")), dt.date(2023, 4, 15))
+    with pytest.raises(EmptySnapshotError):
+        again.run(snapshot(spark, []), dt.date(2023, 4, 15))
+    assert not [t.name for t in spark.catalog.listTables() if "staged" in t.name]
+    assert spark.table("register_history_test").where("valid_to_month IS NULL").count() == again.open_rows().count()
+    assert rows_of(named) == expected_rows(third)
+    again.run(snapshot(spark, FIRST), dt.date(2023, 4, 15))  # March's versions stay
+    assert again.closed_in(dt.date(2023, 3, 1)).count() == sum(r[3] is not None for r in third)
+    assert [r.run_date.month for r in again.published()] == [2, 3, 3, 4]
+
+
+def test_a_table_that_is_no_history_is_left_alone(spark, work_dir):
+    spark.range(3).write.option("path", f"{work_dir}/other").saveAsTable("other_table_test")
+    with pytest.raises(ValueError, match="no change history"):
+        NamedHistory(spark, "other_table_test", location=work_dir).run(snapshot(spark, FIRST), MARCH)
+    assert spark.table("other_table_test").count() == 3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import zipfile
 from collections import Counter
 
 import pytest
@@ -12,7 +13,7 @@ from rollkeeper import storage
 from rollkeeper.functions.cleaning import coerce_float_text
 from rollkeeper.plans import histories, register
 from rollkeeper.sources import tables
-from rollkeeper.streaming import ballots, register as register_stream
+from rollkeeper.streaming import ballots, landing, register as register_stream
 
 
 def rows(df):
@@ -101,3 +102,27 @@ def test_a_county_without_readable_keys_is_reported(spark, landed, work_dir):
     row.write.parquet(tables.table_path(work_dir, tables.EXTRACTS))
     got = register.county_register_summary(spark, work_dir).collect()
     assert [tuple(r)[1:] for r in got] == [(63, 0, 0, 0, 0)]
+
+
+def test_landing_folder_loads_every_archive_once(spark, tmp_path):
+    def land(subfolder: str, name: str, text: str) -> None:  # made-up register lines
+        (tmp_path / "in" / subfolder).mkdir(parents=True, exist_ok=True)
+        with zipfile.ZipFile(tmp_path / "in" / subfolder / name, "w") as zf:
+            zf.writestr(zipfile.ZipInfo("EX-003_Master_Voter_List_Part1.txt"), text)
+
+    def load(**options) -> list:
+        columns = ["VOTER_ID", "PARTY"]
+        return sorted(map(str, landing.load_landing_folder(spark, str(tmp_path / "in"), columns, str(tmp_path / "work"), **options).collect()))
+
+    first, second = "VOTER_ID,PARTY\r\n1,A\r\n1,A\r\n2,B,long\r\n", "PARTY,VOTER_ID\r\nB,3\r\n"
+    land("published_on=2023-04-10/1", "a b+c.zip", first)
+    land("published_on=2023-04-10/2", "a b+c.zip", first)       # received twice
+    land("published_on=2023-04-10/1", "b.ZIP", second)
+    (tmp_path / "in" / "notes.txt").write_text("not an archive")
+    april = [f"Row(published_on=datetime.date(2023, 4, 10), VOTER_ID={k}, PARTY='{p}')" for k, p in ((1, "A"), (1, "A"), (3, "B"))]
+    assert load(files_at_once=1) == april and load() == april
+    land("published_on=2023-05-08/1", "a b+c.zip", first)        # the same bytes in another publication
+    land("published_on=2023-04-10/3", "b.ZIP", second)
+    assert load() == april + [r.replace("4, 10", "5, 8") for r in april[:2]]
+    quarantined = spark.read.parquet(str(tmp_path / "work" / "quarantine")).select("archive_name", "line").collect()
+    assert [tuple(r) for r in quarantined] == [("a b+c.zip", "2,B,long")] * 2

@@ -19,6 +19,7 @@ CASES = {
     "late_vote_records": (votes.late_vote_records, votes.LATE_VOTE_RECORDS_SQL),
     "first_time_voters": (votes.first_time_voters, votes.FIRST_TIME_VOTERS_SQL),
     "duplicate_vote_records": (votes.duplicate_vote_records, votes.DUPLICATE_VOTE_RECORDS_SQL),
+    "participation_matrix": (votes.participation_matrix, votes.PARTICIPATION_MATRIX_SQL),
     "filter_election_votes": (votes.filter_election_votes, votes.FILTER_ELECTION_VOTES_SQL),
     "normalize_missing_tokens": (register.normalize_missing_tokens, register.NORMALIZE_MISSING_TOKENS_SQL),
     "drop_missing_keys": (register.drop_missing_keys, register.DROP_MISSING_KEYS_SQL),

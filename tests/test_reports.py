@@ -146,6 +146,19 @@ def test_received_files_load_like_the_table(spark, made_up, work_dir, tmp_path):
     assert drift == {"april part.zip": ["VOTER_ID"], PART2: ["VOTER_ID"]}
 
 
+def test_landed_files_are_enriched(spark, made_up, tmp_path):
+    from rollkeeper.plans.pipelines import enrich_landed_files
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / PART1).write_bytes(text_of(COLUMNS, APRIL))
+    # Made-up surnames, one with a quoted comma.
+    (tmp_path / "names.csv").write_bytes(
+        'name,rank,count,pctwhite,pctapi,pctblack,pcthispanic\r\n"A ""B"", C",1,9,(S),1,1,1\r\nMUÑOZ,2,8,3,4,5,80\r\n'.encode("cp437"))
+    rows = enrich_landed_files(spark, str(tmp_path / "in"), str(tmp_path / "names.csv"), tables.votes(spark, made_up), 2023)
+    classes = {r.LAST_NAME: r.RACE for r in rows.collect()}
+    assert classes["MUÑOZ"] == "Hispanic" and set(classes.values()) == {"Hispanic", None}
+    assert landed.surname_list(spark, str(tmp_path / "names.csv")).first().name == 'A "B", C'
+
+
 def test_surname_list_from_text(spark, tmp_path):
     (tmp_path / "names.csv").write_bytes("name,rank,count,pctwhite\r\nPEÑA,7,120,(S)\r\nNA,8,110,81.5\r\n".encode("cp437"))
     rows = landed.surname_list(spark, str(tmp_path / "names.csv")).collect()
