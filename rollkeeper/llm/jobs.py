@@ -40,9 +40,11 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted"))
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the secrets found in it, counted by kind and as a digest."""
-    found = secrets.scan_versions(documents(spark, data_dir), storage.new_work_dir(spark, "secret-ledger"), ["doc_id"])
+def secret_spans(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Every document with the secrets found in it, counted by kind and as a digest.  With the
+    ledger of an earlier call, only texts and rule versions that it lacks are scanned."""
+    ledger = ledger_path or storage.new_work_dir(spark, "secret-ledger")
+    found = secrets.scan_versions(documents(spark, data_dir), ledger, ["doc_id"])
     text = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def count(kind: str) -> Column:

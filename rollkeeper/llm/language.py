@@ -22,30 +22,28 @@ from rollkeeper.llm.batches import id_and_text, kept_by_worker, text_slices
 from rollkeeper.llm.samples import labelled_texts
 
 UNKNOWN = "und"
-LONGEST_PIECE = 8
-#: Longer words are cut into parts of this many characters.
-LONGEST_WORD = 24
+#: Sums over longer words carry a scale of their own, since they may be too small for a floating-point number.
+_UNSCALED = 24
 _WORDS = re.compile(r"[^\W\d_]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-cased runs of letters, each behind a word mark, long ones in parts;
-    a text whose runs hold no true letter (only number forms) has no words."""
+    """Lower-cased runs of letters, each behind a word mark; a text whose runs
+    hold no true letter (only number forms) has no words."""
     words = _WORDS.findall(text.lower())
     if not any(c.isalpha() for w in words for c in w):
         return []
-    return [p for w in words for p in ([f"▁{w}"] if len(w) < LONGEST_WORD else
-                                       [f"▁{w}"[i:i + LONGEST_WORD] for i in range(0, len(w) + 1, LONGEST_WORD)])]
+    return [f"▁{w}" for w in words]
 
 
 def vocabulary_pieces(model: bytes) -> list[str]:
-    """The vocabulary's lower-case pieces of letters, up to LONGEST_PIECE characters."""
+    """The vocabulary's lower-case pieces of letters."""
     import sentencepiece
 
     sp = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = (sp.id_to_piece(i) for i in range(sp.get_piece_size()) if not (sp.is_control(i) or sp.is_byte(i)))
-    return sorted({p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower() and re.fullmatch(r"▁?[^\W\d_]*", p)})
+    return sorted({p for p in pieces if p == p.lower() and re.fullmatch(r"▁?[^\W\d_]*", p) and p})
 
 
 class PieceLattice:
@@ -54,6 +52,7 @@ class PieceLattice:
 
     def __init__(self, pieces: list[str], prob: np.ndarray):
         self.prob, self.unknown = prob, len(pieces)
+        self.longest = max(map(len, pieces), default=1)
         hashed = np.array([int(self._hash(self._codes([p], len(p)))[0]) for p in pieces], dtype=np.uint64)
         self.order = np.argsort(hashed)
         self.hashed = hashed[self.order]
@@ -70,32 +69,40 @@ class PieceLattice:
             value ^= value >> np.uint64(29)
         return value
 
-    def edges(self, words: list[str], width: int) -> dict[tuple[int, int], np.ndarray]:
-        """(start, end) -> each word's piece there; -1 where there is none."""
+    def edges(self, words: list[str], width: int) -> dict[int, np.ndarray]:
+        """size -> the pieces of so many characters, by place and word; -1 where there is none."""
         codes, found = self._codes(words, width), {}
-        for size in range(1, min(width, LONGEST_PIECE) + 1):
+        for size in range(1, min(width, self.longest) + 1):
             windows = np.lib.stride_tricks.sliding_window_view(codes, size, axis=1)
             hashed = self._hash(windows.reshape(-1, size))
             at = np.minimum(np.searchsorted(self.hashed, hashed), len(self.hashed) - 1)
             piece = np.where(self.hashed[at] == hashed, self.order[at], self.unknown if size == 1 else -1)
-            for start, column in enumerate(piece.reshape(len(words), -1).T):
-                found[start, start + size] = column
+            found[size] = np.ascontiguousarray(piece.reshape(len(words), -1).T)
         return found
 
-    def forward(self, words: list[str], width: int, edges: dict[tuple[int, int], np.ndarray]) -> list[np.ndarray]:
-        """forward[i]: probability of all ways to write the first i characters, by word and language."""
+    def sums(self, words: int, width: int, edges: dict[int, np.ndarray], backward: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """sums[k]: probability of all ways to write the first k characters (or the last k), by word and
+        language; those of long words are to be multiplied by exp(scale[k])."""
         table = np.vstack([self.prob, np.zeros(self.prob.shape[1])])  # row -1: no such piece
-        sums = [np.ones((len(words), self.prob.shape[1]))]
-        for end in range(1, width + 1):
-            sums.append(sum(sums[start] * table[edges[start, end]] for start in range(max(0, end - LONGEST_PIECE), end)))
-        return sums
+        sums, scale = np.ones((width + 1, words, self.prob.shape[1])), np.zeros((width + 1, words, 1))
+        for k in range(1, width + 1):
+            sizes = range(1, min(k, self.longest) + 1)
+            terms = (sums[k - size] * table[edges[size][width - k if backward else k - size]] for size in sizes)
+            if width <= _UNSCALED:
+                sums[k] = sum(terms)
+                continue
+            total = sum(term * np.exp(scale[k - size] - scale[k - 1]) for size, term in zip(sizes, terms))
+            largest = total.max(axis=1, keepdims=True)
+            sums[k], scale[k] = total / largest, scale[k - 1] + np.log(largest)
+        return sums, scale
 
     def log_likelihood(self, words: list[str]) -> np.ndarray:
         """log P(word | language), shape (words, languages)."""
         out = np.empty((len(words), self.prob.shape[1]))
         for width, rows in _by_length(words):
             some = [words[i] for i in rows]
-            out[rows] = np.log(self.forward(some, width, self.edges(some, width))[-1])
+            sums, scale = self.sums(len(some), width, self.edges(some, width))
+            out[rows] = np.log(np.maximum(sums[-1], 1e-300)) + scale[-1]
         return out
 
     def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:
@@ -105,23 +112,24 @@ class PieceLattice:
         for width, rows in _by_length(words):
             some = [words[i] for i in rows]
             edges = self.edges(some, width)
-            before = self.forward(some, width, edges)
-            after = [np.ones_like(before[0])]  # after[k]: the last k characters
-            for start in range(width - 1, -1, -1):
-                after.append(sum(after[width - end] * table[edges[start, end]]
-                                 for end in range(start + 1, min(width, start + LONGEST_PIECE) + 1)))
-            weight = counts[rows] / before[-1]
-            for (start, end), piece in edges.items():
-                share = weight * before[start] * table[piece] * after[width - end]
-                for k in range(total.shape[1]):
-                    total[:, k] += np.bincount(piece % len(total), weights=share[:, k], minlength=len(total))
+            before, scale = self.sums(len(some), width, edges)
+            after, scale_after = self.sums(len(some), width, edges, backward=True)
+            weight = counts[rows] / np.maximum(before[-1], 1e-300)
+            for size, pieces in edges.items():
+                for start, piece in enumerate(pieces):
+                    rest = width - start - size
+                    share = weight * before[start] * table[piece] * after[rest]
+                    if width > _UNSCALED:
+                        share *= np.exp(scale[start] + scale_after[rest] - scale[-1])
+                    for k in range(total.shape[1]):
+                        total[:, k] += np.bincount(piece % len(total), weights=share[:, k], minlength=len(total))
         return total[:-1]
 
 
-def _by_length(words: list[str], at_once: int = 20_000) -> Iterator[tuple[int, np.ndarray]]:
+def _by_length(words: list[str], characters: int = 200_000) -> Iterator[tuple[int, np.ndarray]]:
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     for width in np.unique(lengths):
-        rows = np.flatnonzero(lengths == width)
+        rows, at_once = np.flatnonzero(lengths == width), max(1, characters // int(width))
         for start in range(0, len(rows), at_once):
             yield int(width), rows[start:start + at_once]
 

@@ -2,8 +2,8 @@
 
 Distinct vectors are dealt to shards of bounded size, and each shard gets a
 hierarchical navigable small-world graph, kept as flat arrays of neighbour
-numbers.  Blocks of queries visit every shard; each query's best candidates are
-scored exactly and merged.
+numbers.  Graphs are loaded once, and blocks of queries visit them one after the other;
+each query's best candidates are scored exactly and merged.
 
 Inner products are turned into distances by one extra component that brings
 every vector to the same length.  Nodes are ordered by level, so each layer is
@@ -15,6 +15,7 @@ occurs often is one node with its smallest ids, which is all a result can hold.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -159,7 +160,8 @@ def build_index(vectors: DataFrame, longest: float, kept_ids: int, shard_rows: i
     nodes = (vectors.distinct().withColumn("place", F.row_number().over(by_vector)).where(F.col("place") <= kept_ids)
              .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     nodes = storage.stored(nodes, f"{path}/nodes")
-    shards = nodes.count() // shard_rows + 1
+    rows, cores = nodes.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(rows // shard_rows, min(cores, rows // 4096)) + 1  # enough for all cores, if they are worth it
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         x = np.stack(rows["vector"].to_numpy()).astype(np.float32)
@@ -176,8 +178,44 @@ def build_index(vectors: DataFrame, longest: float, kept_ids: int, shard_rows: i
     return storage.stored(graphs, f"{path}/graphs")
 
 
+@dataclass
+class Graph:
+    """A shard's graph as it is searched: vectors brought to one length, and the ids of each node."""
+
+    vectors: np.ndarray
+    lengthened: np.ndarray
+    layers: list[np.ndarray]
+    ids: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def load(cls, row, longest: float) -> Graph:
+        nodes, size = int(row.nodes), int(row.size)
+        x = np.frombuffer(row.vectors, dtype=np.float32).reshape(nodes, size)
+        rest = np.sqrt(np.maximum(longest ** 2 - (x.astype(float) ** 2).sum(axis=1), 0))
+        layers = [np.frombuffer(b, dtype="<i4").reshape(int(n), -1).astype(np.int64) for b, n in zip(row.links, row.layer_sizes)]
+        return cls(x, np.hstack([x, rest[:, None]]).astype(np.float32), layers,
+                   np.frombuffer(row.ids, dtype=np.int64), np.frombuffer(row.id_starts, dtype=np.int64))
+
+    def nearest(self, block, k: int, beam: int) -> pd.DataFrame:
+        """The k best rows found for each query of a block, itself excepted, by exact score and id."""
+        query_ids = np.frombuffer(block.query_ids, dtype=np.int64)
+        q = np.frombuffer(block.query_vectors, dtype=np.float32).reshape(len(query_ids), -1)
+        found = search_graph(np.hstack([q, np.zeros((len(q), 1), dtype=np.float32)]), self.lengthened, self.layers,
+                             max(beam, k + 1))[:, :k + 1]
+        which, column = np.nonzero(found >= 0)
+        node = found[which, column]
+        score = np.einsum("nd,nd->n", q[which].astype(float), self.vectors[node].astype(float))
+        copies = self.starts[node + 1] - self.starts[node]
+        offset = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        out = pd.DataFrame({"query_id": np.repeat(query_ids[which], copies),
+                            "id": self.ids[np.repeat(self.starts[node], copies) + offset], "score": np.repeat(score, copies)})
+        out = out[out["query_id"] != out["id"]].sort_values(["query_id", "score", "id"], ascending=[True, False, True])
+        return out.groupby("query_id").head(k)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            shard_rows: int = 8192, beam: int = 160, block_rows: int = 512, work_dir: str | None = None) -> DataFrame:
+            shard_rows: int = 65_536, beam: int = 160, block_rows: int = 512, work_dir: str | None = None) -> DataFrame:
     """(query_id, rank, id, score): for every row of ``queries`` its ``k`` nearest
     rows of ``vectors`` found, itself excepted, by inner product in double
     precision; ties go to the smaller id, and fewer rows come back if there are fewer.
@@ -208,31 +246,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     shards = [r[0] for r in index.select("shard").collect()]
     blocks = (usable(queries, id_col, vector_col).distinct().mapInArrow(block, "query_ids binary, query_vectors binary")
               .withColumn("shard", F.explode(F.array(*map(F.lit, shards)))))
+    visits = (index.unionByName(blocks, allowMissingColumns=True).repartition(len(shards), "shard")
+              .sortWithinPartitions("shard", F.col("query_ids").isNotNull()))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        graph = None
         for batch in batches:
             for row in batch.itertuples():
-                x = np.frombuffer(row.vectors, dtype=np.float32).reshape(row.nodes, row.size)
-                rest = np.sqrt(np.maximum(longest ** 2 - (x.astype(float) ** 2).sum(axis=1), 0))
-                layers = [np.frombuffer(b, dtype="<i4").reshape(n, -1).astype(np.int64)
-                          for b, n in zip(row.links, row.layer_sizes)]
-                query_ids = np.frombuffer(row.query_ids, dtype=np.int64)
-                q = np.frombuffer(row.query_vectors, dtype=np.float32).reshape(len(query_ids), -1)
-                found = search_graph(np.hstack([q, np.zeros((len(q), 1), dtype=np.float32)]),
-                                     np.hstack([x, rest[:, None]]).astype(np.float32), layers, max(beam, k + 1))[:, :k + 1]
-                which, column = np.nonzero(found >= 0)
-                node = found[which, column]
-                score = np.einsum("nd,nd->n", q[which].astype(float), x[node].astype(float))
-                ids, starts = np.frombuffer(row.ids, dtype=np.int64), np.frombuffer(row.id_starts, dtype=np.int64)
-                copies = starts[node + 1] - starts[node]
-                offset = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-                out = pd.DataFrame({"query_id": np.repeat(query_ids[which], copies),
-                                    "id": ids[np.repeat(starts[node], copies) + offset], "score": np.repeat(score, copies)})
-                out = out[out["query_id"] != out["id"]].sort_values(["query_id", "score", "id"], ascending=[True, False, True])
-                yield out.groupby("query_id").head(k)
+                if row.query_ids is None:
+                    graph = Graph.load(row, longest)
+                else:
+                    yield graph.nearest(row, k, beam)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (blocks.join(index, "shard").repartition(F.xxhash64("shard", "query_ids")).mapInPandas(search, result)
+    return (visits.mapInPandas(search, result)
             .groupBy("query_id", "id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

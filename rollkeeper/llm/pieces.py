@@ -102,14 +102,14 @@ class PieceEncoder:
         return out
 
     def learn(self, units: list[str]) -> None:
-        """Encode new units and compare them with the library."""
+        """Encode new units; where the library disagrees, its ids replace this encoder's."""
         expected = self.library.encode([u[1:].replace(BLANK, " ") for u in units], num_threads=1)
         for unit, theirs in zip(units, expected):
-            ours = self.unit_ids(unit)
-            if unit == BLANK:  # a last blank: alone, the library would take it for no text
-                theirs = ours
-            self.corrected += ours != theirs
-            self.known[unit] = pack(f"<{len(theirs)}I", *theirs)
+            ids = self.unit_ids(unit)
+            if ids != theirs and unit != BLANK:  # a last blank: alone, the library would take it for no text
+                self.corrected += 1
+                ids = theirs
+            self.known[unit] = pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """All ids of ``text`` with begin and end id, as little-endian unsigned 32-bit integers."""

@@ -29,8 +29,6 @@ from rollkeeper.llm.samples import labelled_texts
 
 FEATURES = 1 << 18
 BEGINNINGS = (3, 4, 5, 6)
-#: A longer sentence goes on in a new chain.
-LONGEST_CHAIN = 32
 _TOKENS = re.compile(r"[^\W\d_]+|[.!?\n]")
 _STOPS = frozenset(".!?\n")
 
@@ -49,13 +47,12 @@ def _log_odds(weights: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 def _chains(tokens: list[str]) -> np.ndarray:
     """Each word's chain number; stops end a chain and are not counted."""
-    chains, chain, size = [], 0, 0
+    chains, chain = [], 0
     for token in tokens:
-        if token in _STOPS or size == LONGEST_CHAIN:
-            chain, size = chain + 1, 0
-        if token not in _STOPS:
+        if token in _STOPS:
+            chain += 1
+        else:
             chains.append(chain)
-            size += 1
     return np.array(chains, dtype=np.int64)
 
 
@@ -74,9 +71,20 @@ def marginals(emission: np.ndarray, chain: np.ndarray, transition: np.ndarray) -
     """(P(word is toxic), summed transition probabilities (2, 2)) over all chains.
 
     ``emission``: each word's log odds of the toxic state; ``transition``: log
-    weights between the states.  ``chain`` must not decrease."""
-    if not len(emission):
-        return np.zeros(0), np.zeros((2, 2))
+    weights between the states.  ``chain`` must not decrease.  Chains of similar
+    length are worked through together, so a long one costs no room beside short ones."""
+    found, pairs = np.zeros(len(emission)), np.zeros((2, 2))
+    if len(emission):
+        _, row, size = np.unique(chain, return_inverse=True, return_counts=True)
+        magnitude = np.frexp(size.astype(float))[1][row]
+        for m in np.unique(magnitude):
+            own = magnitude == m
+            found[own], own_pairs = _similar_marginals(emission[own], chain[own], transition)
+            pairs += own_pairs
+    return found, pairs
+
+
+def _similar_marginals(emission: np.ndarray, chain: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     row, step, reach = _layout(chain)
     score = np.zeros((len(reach), reach[0]))
     score[step, row] = np.clip(emission, -30, 30)
@@ -182,8 +190,8 @@ def train_tagger(texts: list[str], toxic: np.ndarray, rounds: int = 10, rate: fl
     number: dict[str, int] = {}
     word, document, chain, last = [], [], [], 0
     for i, text in enumerate(texts):
-        tokens = _TOKENS.findall(text.lower())
-        own = [number.setdefault(t, len(number)) for t in tokens if t not in _STOPS]
+        tokens = _TOKENS.findall(text)
+        own = [number.setdefault(t.lower(), len(number)) for t in tokens if t not in _STOPS]
         word.append(np.array(own, dtype=np.int64)), document.append(np.full(len(own), i))
         chain.append(_chains(tokens) + last)
         last = int(chain[-1][-1]) + 1 if len(own) else last
@@ -226,7 +234,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, f
 
 
 class WordScores(dict):
-    """Word -> log odds of the toxic state; remembers a bounded number of words."""
+    """Word, as written -> log odds of the toxic state; remembers a bounded number of words."""
 
     def __init__(self, tagger: Tagger):
         super().__init__()
@@ -235,7 +243,7 @@ class WordScores(dict):
     def __missing__(self, word: str) -> float:
         if len(self) > 500_000:
             self.clear()
-        score = self[word] = float(_log_odds(self.tagger.weights, np.array([features(word)]))[0])
+        score = self[word] = float(_log_odds(self.tagger.weights, np.array([features(word.lower())]))[0])
         return score
 
 
@@ -243,7 +251,7 @@ def tag_texts(texts: list[str], scores: WordScores, least: float = 0.5) -> tuple
     """Each text's score, and the spans whose words are toxic with probability ``least`` or more."""
     emission, document, chain, last = [], [], [], 0
     for i, text in enumerate(texts):
-        tokens = _TOKENS.findall(text.lower())
+        tokens = _TOKENS.findall(text)
         own = np.array([scores[t] for t in tokens if t not in _STOPS])
         emission.append(own), document.append(np.full(len(own), i)), chain.append(_chains(tokens) + last)
         last = int(chain[-1][-1]) + 1 if len(own) else last
@@ -253,7 +261,6 @@ def tag_texts(texts: list[str], scores: WordScores, least: float = 0.5) -> tuple
     starts = np.searchsorted(document, np.arange(len(texts) + 1))
     for i in np.unique(document[found >= least]):
         marked = set(np.flatnonzero(found[starts[i]:starts[i + 1]] >= least).tolist())
-        # Lower-casing may change a text's length, so offsets come from the text itself.
         words = (m for m in _TOKENS.finditer(texts[i]) if m.group() not in _STOPS)
         spans[i] = [{"start": m.start(), "end": m.end()} for k, m in enumerate(words) if k in marked]
     return scores.tagger.score(evidence_of(found, document, len(texts))), spans

@@ -1,5 +1,6 @@
 """Encoding, packing, secrets and chat records by exact round trips; classifiers on held-out texts."""
 
+import math
 import random
 import re
 import zlib
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollkeeper import storage
-from rollkeeper.llm import chat, language, packing, pieces, quality, secrets, toxicity
+from rollkeeper.llm import chat, jobs, language, packing, pieces, quality, secrets, toxicity
 
 ODD_TEXTS = ["", " ", "ends in a blank ", "  a\n\n b\x00c", "▁x ▁▁ y", "a" * 3000, "😀 é  \t z 　漢字", "<s> </s><0x0A> <|endoftext|>", " " * 2500, "it's 12,5 ½"]
 
@@ -25,6 +26,24 @@ def test_pieces_equal_the_library(spark, tokenizer_dir, odd_docs):
     assert pieces.encode_texts(odd_docs, f"{tokenizer_dir}/piece_bpe_32k.model").agg(F.sum("corrected")).first()[0] == 0
 
 
+def test_wrong_merges_are_corrected(tokenizer_dir):
+    with open(f"{tokenizer_dir}/piece_bpe_32k.model", "rb") as f:
+        right, wrong = (pieces.PieceEncoder(model) for model in [f.read()] * 2)
+    wrong.ranks = {p: -r for p, r in wrong.ranks.items()}  # merges in the wrong order
+    text = "the quick brown fox jumps over international boundaries"
+    assert wrong.encode(text) == right.encode(text) and wrong.corrected > 0 == right.corrected
+
+
+def test_a_kept_ledger_spares_the_scan(spark, work_dir):
+    docs = [(1, "password = hunter22x"), (2, None), (3, "nothing")]  # a made-up password
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{work_dir}/documents.parquet")
+    first = jobs.secret_spans(spark, work_dir, f"{work_dir}/ledger").orderBy("doc_id").collect()
+    known = spark.read.parquet(f"{work_dir}/ledger").count()
+    assert [r.n_assign for r in first] == [1, 0, 0]
+    assert jobs.secret_spans(spark, work_dir, f"{work_dir}/ledger").orderBy("doc_id").collect() == first
+    assert spark.read.parquet(f"{work_dir}/ledger").count() == known
+
+
 def test_byte_ids_equal_the_library(tokenizer_dir):
     from tokenizers import Tokenizer
 
@@ -166,6 +185,21 @@ def test_texts_with_one_header_are_all_learnt_from():
     assert score[1] < 0.5 <= score[0] and {"start": len(header) + 4, "end": len(header) + 9} in spans[0]
 
 
+def test_sentences_stay_whole_and_offsets_hold():
+    emission = np.random.default_rng(1).normal(size=300)
+    transition = np.array([[0.3, -0.2], [0.1, 0.7]])
+    chain = np.repeat([0, 1, 2, 3], [1, 5, 290, 4])  # one long chain among short ones
+    together, pairs = toxicity.marginals(emission, chain, transition)
+    apart = [toxicity.marginals(emission[chain == c], np.zeros((chain == c).sum(), dtype=int), transition) for c in range(4)]
+    assert np.allclose(together, np.concatenate([a for a, _ in apart])) and np.allclose(pairs, sum(p for _, p in apart))
+    assert toxicity._chains(["a"] * 100 + ["."] + ["b"]).tolist() == [0] * 100 + [1]
+    # A capital with a dot grows when it is lower-cased; the span must still be that of the made-up insult.
+    texts = [f"{'you idiot' if i % 2 else 'you friend'} of word{'abcdefghij'[i % 10]} {'klmnopqrst'[i // 10 % 10]}" for i in range(200)]
+    tagger = toxicity.train_tagger(texts, np.arange(200) % 2 == 1)
+    _, spans = toxicity.tag_texts(["İzmir xx Idiot now"], toxicity.WordScores(tagger))
+    assert spans == [[{"start": 9, "end": 14}]]
+
+
 def test_marginals_match_enumeration():
     emission, transition = np.array([0.5, -1.0, 2.0]), np.array([[0.3, -0.2], [0.1, 0.7]])
     weight = {s: np.exp(sum(e * x for e, x in zip(emission, s)) + sum(transition[a, b] for a, b in zip(s, s[1:])))
@@ -183,6 +217,25 @@ def test_language_on_held_out_texts(prose, odd_docs, tokenizer_dir):
     assert {r.doc_id for r in got.where("lang_pred = 'und'").collect()} == {1, 2, 7}
 
 
+def test_long_words_and_pieces_are_summed_whole():
+    """A word of any length: all segmentations, by a plain sum in exact fractions."""
+    from fractions import Fraction
+
+    texts = ["a", "b", "ab", "▁", "abababababab"]
+    prob = np.array([[0.2, 0.1], [0.3, 0.2], [0.1, 0.3], [0.15, 0.2], [0.2, 0.1], [0.05, 0.1]])
+    for word in ("▁" + "ab" * 9, "▁" + "ab" * 400):
+        expected = []
+        for k in range(2):
+            sums = [Fraction(1)]
+            for end in range(1, len(word) + 1):
+                sums.append(sum(sums[end - len(t)] * Fraction(prob[i, k]) for i, t in enumerate(texts) if word[:end].endswith(t)))
+            expected.append(math.log(sums[-1].numerator) - math.log(sums[-1].denominator))
+        lattice = language.PieceLattice(texts, prob)
+        assert np.allclose(lattice.log_likelihood([word])[0], expected)
+        counts = lattice.expected_counts([word], np.ones((1, 2)))  # every segmentation writes each character once
+        assert np.allclose((counts[:-1] * np.array([[len(t)] for t in texts])).sum(axis=0), len(word))
+
+
 def test_unlearnt_languages_are_dropped(spark, prose, tokenizer_dir):
     import corpus_pipeline
 
