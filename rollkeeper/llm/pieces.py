@@ -7,8 +7,8 @@ Characters outside the vocabulary become byte pieces.
 
 No piece of such a vocabulary continues past a word into the next blank, so
 each run of blanks with the word behind it is encoded on its own and
-remembered.  Every such unit is compared with the sentencepiece library, in
-lists, when it is first met; should they differ, the library's answer is used
+remembered.  Every such unit is compared with the sentencepiece library, a
+text's new units at once, when it is first met; should they differ, the library's answer is used
 and counted.  Decoding is the library's.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from struct import pack
 
 import numpy as np
@@ -102,14 +103,22 @@ class PieceEncoder:
         return out
 
     def learn(self, units: list[str]) -> None:
-        """Encode new units; where the library disagrees, its ids replace this encoder's."""
-        expected = self.library.encode([u[1:].replace(BLANK, " ") for u in units], num_threads=1)
-        for unit, theirs in zip(units, expected):
-            ids = self.unit_ids(unit)
-            if ids != theirs and unit != BLANK:  # a last blank: alone, the library would take it for no text
-                self.corrected += 1
-                ids = theirs
-            self.known[unit] = pack(f"<{len(ids)}I", *ids)
+        """Encode new units; where the library disagrees, its ids replace this encoder's.
+
+        The library first encodes all units with a word as one text.  Only if that differs is each compared on its own."""
+        own = {unit: self.unit_ids(unit) for unit in units}
+        words = [u for u in units if u[-1] != BLANK]
+        together = self.library.encode("".join(words)[1:].replace(BLANK, " "))
+        doubtful = [u for u in units if u[-1] == BLANK and u != BLANK]  # a last blank: alone, the library would take it for no text
+        if together != list(chain.from_iterable(map(own.__getitem__, words))):
+            doubtful += words
+        if doubtful:
+            expected = self.library.encode([u[1:].replace(BLANK, " ") for u in doubtful], num_threads=1)
+            for unit, theirs in zip(doubtful, expected):
+                if own[unit] != theirs:
+                    self.corrected += 1
+                    own[unit] = theirs
+        self.known.update((unit, pack(f"<{len(ids)}I", *ids)) for unit, ids in own.items())
 
     def encode(self, text: str) -> bytes:
         """All ids of ``text`` with begin and end id, as little-endian unsigned 32-bit integers."""
