@@ -19,13 +19,14 @@ from rollkeeper.config import DEFAULT_CONFIG
 from rollkeeper.functions import cleaning as C
 from rollkeeper.functions.scoring import age_band
 from rollkeeper.operators import sketches
-from rollkeeper.operators.enrich import with_surname_class
+from rollkeeper.operators.enrich import with_surname_class, with_turnout_scores
 from rollkeeper.operators.graph import connected_components, with_component_size
+from rollkeeper.operators.mailing import mailing_list
 from rollkeeper.operators.matching import unlisted_surname_classes
 from rollkeeper.operators.model import fit_and_score, turnout_features
 from rollkeeper.operators.schema import schema_table
 from rollkeeper.plans.pipelines import (
-    PROVENANCE, LoadedDelivery, land_register_lines, load_delivery, write_delivery)
+    PROVENANCE, LoadedDelivery, drop_missing_keys, land_register_lines, load_delivery, write_delivery)
 from rollkeeper.sources import tables
 from rollkeeper.sources.archives import (
     archive_members, collect_headers, header_lines, member_lines, parse_parts, schema_drift, stacked_columns)
@@ -95,6 +96,17 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(header_lines(tables.deliveries(spark, data_dir), CFG), known)
 
 
+def delivery_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct header of the delivery: how many members and data lines carry it.  Quotes
+    around names make no other header; order, letter case and spaces do."""
+    lines, _ = _lines(spark, data_dir, "headers")
+    names = spark.createDataFrame([(h.header, ",".join(h.columns)) for h in collect_headers(lines)], "header string, names string")
+    is_first = F.col("line_no") == 1
+    counts = lines.groupBy("header").agg(F.count(F.when(is_first, 1)).alias("members"), F.count(F.when(~is_first, 1)).alias("lines"))
+    return (counts.join(names, "header").groupBy(F.col("names").alias("header"))
+            .agg(F.sum("members").alias("members"), F.sum("lines").alias("lines")))
+
+
 def parse_dates_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DATE columns parsed strictly as month/day/year: a present cell
     that does not parse fails the job."""
@@ -168,6 +180,16 @@ def household_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_component_size(comps)
 
 
+def likely_voter_mailing_list(spark: SparkSession, data_dir: str, wanted: Iterable[str] = ("PVG3", "PVG4")) -> DataFrame:
+    """One piece of mail per address: its active voters with one of the ``wanted`` turnout scores."""
+    columns = ["VOTER_STATUS", "FIRST_NAME", "LAST_NAME", "REGISTRATION_DATE", "MAILING_ADDRESS_1", "MAILING_CITY", "MAILING_STATE",
+               "MAILING_ZIP_CODE", "MAILING_COUNTRY"]
+    loaded, _ = delivered(spark, data_dir, "mailing_list", columns)
+    as_delivered = loaded.text_rows.drop(*PROVENANCE).withColumn("delivered_postcode", C.null_missing("MAILING_ZIP_CODE", CFG.missing_tokens))
+    rows = C.coerce_by_name(drop_missing_keys(as_delivered, CFG), CFG, require_key=True, passthrough=["delivered_postcode"])
+    return mailing_list(with_turnout_scores(rows, tables.votes(spark, data_dir), CFG), wanted, CFG)
+
+
 def voters_without_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered voters with no ballot at all in the vote history."""
     snap = delivered_snapshot(spark, data_dir, "no_history", [])

@@ -195,6 +195,18 @@ def history_replace_month(spark: SparkSession, data_dir: str, run_date: dt.date
     return store.read()
 
 
+def widen_history(spark: SparkSession, data_dir: str, history_path: str, run_date: dt.date = DELIVERY_DATE) -> DataFrame:
+    """The history stored at ``history_path`` after the delivery of ``run_date``, whose new columns it takes in.
+
+    The columns are empty in every version stored before; a voter with a value in one gets a
+    new version.  The run's log names them.  Calling it again changes nothing."""
+    store = HistoryStore(spark, history_path, CFG)
+    if all(r.run_date != run_date for r in store.published()):
+        work = storage.new_work_dir(spark, "widened")
+        store.run(enriched_delivery(spark, data_dir, work, run_date.year, CFG), run_date, widen=True)
+    return store.read()
+
+
 def named_history_table(spark: SparkSession, data_dir: str, table: str | None = None,
                         installed: dt.date = dt.date(2023, 3, 1)) -> DataFrame:
     """The monthly service on a fresh installation: the history under a table name, created by the

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollkeeper import storage
 from rollkeeper.config import DEFAULT_CONFIG
 from rollkeeper.operators.removals import removals
+from rollkeeper.operators.reregistered import former_ids, rescored
 from rollkeeper.plans.delivery import DELIVERY_DATE
 from rollkeeper.plans.pipelines import extract_dates, load_delivery, typed_extracts
 from rollkeeper.sources import tables
@@ -40,3 +41,14 @@ def removed_voters_review(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = tables.votes(spark, data_dir).groupBy("VOTER_ID").agg(F.max("ELECTION_DATE").alias("last_election"))
     return (removals(snapshots, dates, CFG).join(votes, "VOTER_ID", "left")
             .select("removed_on", "VOTER_ID", "was_active", "last_election", "returned_on", "new_voter_id"))
+
+
+def reregistered_turnout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnout scores of voters who registered again under a new id, with the ballots and the
+    first registration of their former ids, so that they don't count as new registrants."""
+    snapshots, dates = register_snapshots(spark, data_dir, (*PERSON_COLUMNS, CFG.registration_column))
+    links = (removals(snapshots, dates, CFG).where("new_voter_id IS NOT NULL AND returned_on IS NULL")
+             .select(F.col("new_voter_id").alias("voter"), F.col(CFG.key).alias("former")))
+    former = former_ids(links, storage.new_work_dir(spark, "former-ids"))
+    last = snapshots.where(F.col("published_on") == F.lit(dates[-1]))
+    return rescored(snapshots, last, former, tables.votes(spark, data_dir), CFG)

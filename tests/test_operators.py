@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rollkeeper.operators import sketches
-from rollkeeper.operators.diffs import column_changes, diff_counts, once_in_both, paired_sides, stack_snapshots
+from rollkeeper.operators.diffs import column_changes, diff_counts, once_in_both, paired_sides, stack_snapshots, with_fingerprint
 from rollkeeper.operators.graph import connected_components, with_component_size
 
 
@@ -126,5 +126,6 @@ def test_snapshot_diffs_match_brute_force(spark):
                      sum(1 for k in both if rows_old[k] != rows_new[k]),
                      sum(1 for k in both if rows_old[k] == rows_new[k]))
     assert changes == expected
-    got = {r.run_date: (r.added, r.removed, r.changed, r.unchanged) for r in diff_counts(sides, cols).collect()}
+    fingerprints = paired_sides(with_fingerprint(stack_snapshots(frames, cols), cols), list(snaps))
+    got = {r.run_date: (r.added, r.removed, r.changed, r.unchanged) for r in diff_counts(fingerprints).collect()}
     assert got == counts

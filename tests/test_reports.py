@@ -82,6 +82,7 @@ EXPECTED = {
     delivery.surname_class_for_unlisted: [("MUÑOZ", "Hispanic", "folded", 1), ("Muñoz", "Hispanic", "folded", 1),
                                           ("QXQ", None, "none", 0)],
     delivery.schema_drift_report: [("april.zip", PART1, [], [], False), ("april.zip", PART2, ["PHONE_NUM"], [], True)],
+    delivery.delivery_header_report: [(",".join(COLUMNS), 1, 7), (",".join(SECOND_PART), 1, 1)],
     delivery.household_components: [(1, 1, 2), (2, 1, 2), (4, 4, 1), (5, 5, 1), (6, 6, 1)],
     snapshots.address_changes: [(day("2023-04-10"), 2, 101, 100, "2 B ST", "1 A ST")],
     snapshots.party_switchers: [(1, "DEM", "UAF", day("2023-02-01"))],

@@ -10,7 +10,9 @@ from collections import Counter
 import pytest
 
 from rollkeeper.operators.enrich import participation_matrix
+from rollkeeper.operators.mailing import mailing_list
 from rollkeeper.operators.removals import removals
+from rollkeeper.operators.reregistered import former_ids, rescored
 from rollkeeper.operators.versions import version_steps
 from rollkeeper.plans import histories
 
@@ -39,6 +41,36 @@ def test_removals(spark):
         (APR, 5, True, None, None), (APR, 7, True, None, None)])
 
 
+def test_scores_follow_a_voter_to_new_ids(spark, work_dir):
+    # 1 became 2, then 3, then 4, as did 5; 6 became 7, which is gone as well; 8 and 9 point at each other.
+    links = spark.createDataFrame([(2, 1), (3, 2), (4, 3), (4, 3), (4, 5), (7, 6), (8, 9), (9, 8)], "voter long, former long")
+    former = former_ids(links, work_dir)
+    assert sorted(map(tuple, former.collect())) == [(2, 1), (3, 1), (3, 2), (4, 1), (4, 2), (4, 3), (4, 5), (7, 6), (8, 9), (9, 8)]
+    general, primary = dt.date(2022, 11, 8), dt.date(2022, 6, 28)
+    votes = spark.createDataFrame([(1, general), (1, general), (4, general), (5, primary), (6, general), (8, general)],
+                                  "VOTER_ID long, ELECTION_DATE date")
+    snapshots = spark.createDataFrame(
+        [(1, dt.date(2010, 5, 1)), (2, None), (4, dt.date(2023, 2, 1)), (4, dt.date(2023, 2, 1)), (5, dt.date(2012, 1, 1)),
+         (8, dt.date(2023, 1, 1)), (9, None)], "VOTER_ID long, REGISTRATION_DATE date")
+    last = spark.createDataFrame([(4,), (4,), (8,), (10,), (None,)], "VOTER_ID long")
+    got = sorted(map(tuple, rescored(snapshots, last, former, votes).collect()))
+    assert got == [(4, [1, 2, 3, 5], dt.date(2010, 5, 1), "PVG3", "PVP1"), (8, [9], dt.date(2023, 1, 1), "PVG5", "PVP5")]
+
+
+def test_mailing_list(spark):
+    # Made-up voters and addresses.
+    home, abroad = ("1 a  St ", "Vail", "CO", 501, "501", None), ("2 B ST", None, " ", None, "k1a 0b1", "Canada")
+    rows = [(1, "Active", "PVG3", "Ann", "Lee", *home), (1, "Active", "PVG3", "Ann", "Lee", *home), (1, "Active", "PVG3", "Ann", "Lee", *abroad),
+            (2, "Active", "PVG4", None, "ray", "1 A ST", "VAIL ", "co", 501, "00501", " "), (3, "Active", "PVG4", None, " ", *home),
+            (4, "Active", "PVG2", "Too", "Rare", *home), (5, "Inactive", "PVG4", "Not", "Active", *home), (6, None, "PVG4", "No", "Status", *home),
+            (7, "Active", "PVG4", "No", "Address", "  ", "VAIL", "CO", 501, "501", None)]
+    snapshot = spark.createDataFrame(rows, "VOTER_ID long, VOTER_STATUS string, PVG string, FIRST_NAME string, LAST_NAME string, "
+                                     "MAILING_ADDRESS_1 string, MAILING_CITY string, MAILING_STATE string, MAILING_ZIP_CODE long, "
+                                     "delivered_postcode string, MAILING_COUNTRY string")
+    assert sorted(map(tuple, mailing_list(snapshot, ["PVG3", "PVG4"]).collect())) == [
+        ("1 A ST", "VAIL", "CO", "00501", None, 3, ["ANN LEE", "RAY"]), ("2 B ST", None, None, "K1A 0B1", "CANADA", 1, ["ANN LEE"])]
+
+
 def test_version_steps(spark):
     def day(text):
         return dt.date.fromisoformat(text) if text else None
