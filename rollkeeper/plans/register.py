@@ -171,25 +171,22 @@ FROM (SELECT extracted_on, max({sql_date('REGISTRATION_DATE')}) AS latest_regist
 
 def register_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract and column: rows, missing cells, present-but-invalid cells
-    and distinct typed values.  Columns are unpivoted into (column, value)
-    rows; the distinct count is a two-phase aggregation on the value, so one
-    column with many values spreads over tasks."""
-    raw = _raw(spark, data_dir)
-    cols = _columns(raw)
-    flagged = raw.select("extracted_on", *[C.is_missing(c, CFG.missing_tokens).alias(f"_missing_{c}") for c in cols],
-                         *cols)
-    typed = C.coerce_by_name(flagged, CFG, passthrough=[f"_missing_{c}" for c in cols])
-    cells = []
-    for c in cols:
-        missing = F.col(f"_missing_{c}")
-        value = F.col(c).cast("string")
-        cells.append(F.struct(F.lit(c).alias("column_name"), missing.alias("missing"),
-                              (~missing & value.isNull()).alias("invalid"), value.alias("value")))
-    raw = typed
-    long = raw.select("extracted_on", F.inline(F.array(*cells)))
-    return (long.groupBy("extracted_on", "column_name")
+    and distinct typed values.  Columns are unpivoted into (column, cell)
+    rows and then typed, one expression per kind of column; the distinct count is a
+    two-phase aggregation on the value, so one column with many values spreads over tasks."""
+    raw = tables.spread(_raw(spark, data_dir))
+    by_kind: dict[str, list[str]] = {}
+    for c in _columns(raw):
+        by_kind.setdefault(C.column_kind(c, CFG), []).append(c)
+    cells = raw.select("extracted_on", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in _columns(raw)])))
+    value = F.coalesce(*[F.when(F.col("column_name").isin(names), C.typed_cell(names[0], CFG, F.col("cell")).cast("string"))
+                         for names in by_kind.values()])
+    missing = C.is_missing("cell", CFG.missing_tokens)
+    return (cells.select("extracted_on", "column_name", missing.alias("missing"), value.alias("value"))
+            .groupBy("extracted_on", "column_name")
             .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("missing"), 1)).alias("missing"),
-                 F.count(F.when(F.col("invalid"), 1)).alias("invalid"),
+                 F.count(F.when(~F.col("missing") & F.col("value").isNull(), 1)).alias("invalid"),
                  F.countDistinct("value").alias("distinct_values")))
 
 
