@@ -164,3 +164,14 @@ def test_surname_list_from_text(spark, tmp_path):
     (tmp_path / "names.csv").write_bytes("name,rank,count,pctwhite\r\nPEÑA,7,120,(S)\r\nNA,8,110,81.5\r\n".encode("cp437"))
     rows = landed.surname_list(spark, str(tmp_path / "names.csv")).collect()
     assert [tuple(r) for r in rows] == [("PEÑA", 7, 120, "(S)"), ("NA", 8, 110, "81.5")]
+
+
+def test_data_quality_tells_missing_from_invalid(spark, work_dir):
+    rows = [(day("2023-01-09"), "1", "1/5/2020", "(303) 5"), (day("2023-01-09"), " 1.0", "13/45/2020", None),
+            (day("2023-01-09"), "x", None, "ext."), (day("2023-02-09"), "2", "2020-01-05", "")]
+    df = spark.createDataFrame(rows, "extracted_on date, VOTER_ID string, REGISTRATION_DATE string, PHONE_NUM string")
+    df.write.parquet(tables.table_path(work_dir, tables.EXTRACTS))
+    got = {(r.extracted_on.month, r.column_name): tuple(r[2:]) for r in register.register_data_quality(spark, work_dir).collect()}
+    # rows, missing, invalid, distinct typed values
+    assert got == {(1, "VOTER_ID"): (3, 0, 1, 1), (1, "REGISTRATION_DATE"): (3, 1, 1, 1), (1, "PHONE_NUM"): (3, 1, 1, 1),
+                   (2, "VOTER_ID"): (1, 0, 0, 1), (2, "REGISTRATION_DATE"): (1, 0, 0, 1), (2, "PHONE_NUM"): (1, 1, 0, 0)}
