@@ -126,3 +126,15 @@ def test_landing_folder_loads_every_archive_once(spark, tmp_path):
     assert load() == april + [r.replace("4, 10", "5, 8") for r in april[:2]]
     quarantined = spark.read.parquet(str(tmp_path / "work" / "quarantine")).select("archive_name", "line").collect()
     assert [tuple(r) for r in quarantined] == [("a b+c.zip", "2,B,long")] * 2
+
+
+def test_archives_taken_one_by_one_are_parsed_together(spark, tmp_path, monkeypatch):
+    (tmp_path / "in" / "published_on=2023-04-10").mkdir(parents=True)
+    for k in range(4):  # made-up register lines
+        with zipfile.ZipFile(tmp_path / "in" / "published_on=2023-04-10" / f"{k}.zip", "w") as zf:
+            zf.writestr("EX-003_Master_Voter_List_Part1.txt", f"VOTER_ID\r\n{k}\r\n")
+    parsed = []
+    land = landing.land_register_lines
+    monkeypatch.setattr(landing, "land_register_lines", lambda *args: parsed.append(1) or land(*args))
+    got = landing.load_landing_folder(spark, str(tmp_path / "in"), ["VOTER_ID"], str(tmp_path / "work"), files_at_once=1)
+    assert sorted(r.VOTER_ID for r in got.collect()) == [0, 1, 2, 3] and len(parsed) == 1
