@@ -10,7 +10,8 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from rollkeeper.plans.pipelines import load_delivery
+from rollkeeper import storage
+from rollkeeper.plans.pipelines import ONE_ARCHIVE_AT_A_TIME, load_delivery
 from rollkeeper.sources.archives import (
     _split_records, archive_members, header_lines, member_lines, parse_parts, register_lines, schema_drift)
 
@@ -171,3 +172,19 @@ def test_a_damaged_member_fails(spark):
 def test_drift_reads_quoted_headers(spark):
     lines = header_lines(delivery_of(spark, {TOWN: b'"PARTY","VOTER_ID","New, one"\r\n1,2,3\r\n'}))
     assert [tuple(r)[2:] for r in schema_drift(lines, ["VOTER_ID", "PARTY", "COUNTY"]).collect()] == [(["COUNTY"], ["New, one"], True)]
+
+
+def test_lines_are_not_shuffled_by_their_header(spark):
+    lines = spark.createDataFrame([("a.zip", "m", 1, "VOTER_ID,PARTY", "h"), ("a.zip", "m", 2, "1,A", "h")],
+                                  "archive_name string, member_name string, line_no long, line string, header string")
+    rows = parse_parts(lines).rows
+    assert "Exchange hashpartitioning(header" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [(r.VOTER_ID, r.PARTY) for r in rows.collect()] == [("1", "A")]
+
+
+def test_archives_reach_a_task_one_at_a_time(spark, work_dir):
+    spark.range(50).selectExpr("'x' AS archive_name", "id").coalesce(1).write.parquet(f"{work_dir}/archives")
+    sizes = spark.read.parquet(f"{work_dir}/archives").mapInPandas(lambda batches: (b.iloc[:1].assign(id=len(b)) for b in batches),
+                                                                  "archive_name string, id long")
+    with storage.settings(spark, ONE_ARCHIVE_AT_A_TIME):
+        assert {r.id for r in sizes.collect()} == {1}
