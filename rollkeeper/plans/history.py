@@ -50,10 +50,12 @@ from rollkeeper.functions.dates import as_date, closing_date
 from rollkeeper.operators.schema import (
     align_to_target, new_columns, refuse_empty, reject_new_columns, require_key, schema_from_names)
 from rollkeeper.operators.scd2 import (
-    CLOSED_BY, OPENED_BY, PARTITION_COLUMN, STORE_COLUMNS, apply_step, with_first_load_dates, with_run_dates)
+    CLOSED_BY, OPENED_BY, PARTITION_COLUMN, STORE_COLUMNS, apply_step, change_flags, changes, with_first_load_dates,
+    with_run_dates)
 
 log = logging.getLogger(__name__)
 
+BROADCAST_KEYS = 2_000_000  # changed keys that are copied to every executor, some 50 bytes each
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of a null partition value
 
 LEDGER_SCHEMA = StructType([
@@ -110,8 +112,9 @@ class HistoryStore:
 
     def _write_data(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has, and no others."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(self.data_path))
+        with storage.unsorted_partitions(self.spark):
+            (storage.writer(rows).option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PARTITION_COLUMN).parquet(self.data_path))
 
     def _write_ledger(self, entry: DataFrame, run_date: dt.date) -> None:
         entry.write.mode("overwrite").parquet(f"{self.ledger_path}/{run_date:%Y-%m-%d}")
@@ -126,7 +129,7 @@ class HistoryStore:
         folder = self._staged(run_date)
         if not storage.exists(self.spark, folder):
             self._staged_here.add(folder)
-        rows.write.mode("overwrite").parquet(f"{folder}/{part}")
+        storage.writer(rows).parquet(f"{folder}/{part}")
 
     def _read_staged(self, run_date: dt.date, part: str, schema: StructType) -> DataFrame | None:
         """A complete part of a staged run, if there is one."""
@@ -225,7 +228,8 @@ class HistoryStore:
     def copy_to(self, path: str) -> HistoryStore:
         """An independent copy of the history and its ledger in a new folder."""
         copy = HistoryStore(self.spark, path, self.cfg)
-        self._stored().write.partitionBy(PARTITION_COLUMN).parquet(copy.data_path)
+        with storage.unsorted_partitions(self.spark):
+            storage.writer(self._stored()).mode("error").partitionBy(PARTITION_COLUMN).parquet(copy.data_path)
         for run in self.published():
             copy._write_ledger(self.spark.createDataFrame([run], LEDGER_SCHEMA), run.run_date)
         return copy
@@ -302,7 +306,7 @@ class HistoryStore:
             dated = self._read_staged(run_date, "incoming", dated.schema)
             refuse_empty(dated)
             open_rows, closed = self._before(last, run_date, replaced)
-            rows = apply_step(open_rows, dated, run_date, closed, key).rows
+            rows = apply_step(open_rows, dated, run_date, closed, key, self._changes(open_rows, dated, run_date)).rows
             rows = rows.withColumn(CLOSED_BY, F.when(F.col("_change") == "closed", F.lit(run_date)).otherwise(F.col(CLOSED_BY)))
             before = last.partitions or self._count_by_month(last)
         change = F.col("_change")
@@ -323,6 +327,14 @@ class HistoryStore:
         self._write_staged(run_date, "manifest", self.spark.createDataFrame([manifest], LEDGER_SCHEMA).coalesce(1))
         return self._manifest(run_date)
 
+    def _changes(self, open_rows: DataFrame, snapshot: DataFrame, run_date: dt.date) -> DataFrame:
+        """The keys that the step changes, stored so that their number is known: a usual month's go to every
+        task, and the wide rows stay where they are; more are hashed, so that those rows need no sort."""
+        found = changes(change_flags(open_rows, snapshot, self.cfg.key))
+        self._write_staged(run_date, "changes", found)
+        found = self._read_staged(run_date, "changes", found.schema)
+        return found.hint("broadcast" if found.count() <= BROADCAST_KEYS else "shuffle_hash")
+
     def _count_by_month(self, run) -> list:
         """Rows of each partition, for a history whose ledger doesn't tell."""
         return (self._stored(run).groupBy(F.col(PARTITION_COLUMN).alias("closing_month"))

@@ -240,3 +240,20 @@ def test_a_table_that_is_no_history_is_left_alone(spark, work_dir):
     with pytest.raises(ValueError, match="no change history"):
         NamedHistory(spark, "other_table_test", location=work_dir).run(snapshot(spark, FIRST), MARCH)
     assert spark.table("other_table_test").count() == 3
+
+
+def test_storing_by_month_sorts_no_rows(spark, store):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(name), storage.writer
+    rows = store._stored()
+    with storage.unsorted_partitions(spark):
+        seen.append(spark.conf.get(name))
+        write(rows).partitionBy("valid_to_month").parquet(f"{store.path}-copy")
+    assert int(seen[0]) > 0 and spark.conf.get(name) == before
+    assert spark.read.parquet(f"{store.path}-copy").count() == len(FIRST)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_many_changed_keys_give_the_same_history(spark, store, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("rollkeeper.plans.history.BROADCAST_KEYS", broadcast_keys)
+    test_worked_cases(spark, store)
