@@ -64,7 +64,7 @@ def with_surname_class(df: DataFrame, stats: DataFrame, cfg: RegisterConfig = DE
 
 def with_turnout_scores(df: DataFrame, votes: DataFrame, cfg: RegisterConfig = DEFAULT_CONFIG) -> DataFrame:
     """PVG and PVP labels from the voter's ballot counts."""
-    counts = participation_counts(votes, cfg)
+    counts = participation_counts(votes, cfg).hint("shuffle_hash")  # one small row per voter: the wide rows need no sort
     joined = df.join(counts, cfg.key, "left")
     reg = F.col(cfg.registration_column)
     return (joined
