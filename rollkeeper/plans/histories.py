@@ -233,13 +233,13 @@ def named_history_table(spark: SparkSession, data_dir: str, table: str | None =
 
 def _incoming(spark: SparkSession, data_dir: str) -> tuple[HistoryStore, DataFrame]:
     """The backfilled history and the delivery enriched, aligned to the
-    history and dated for the delivery run."""
+    history, dated for the delivery run and stored, as it is compared first and then read."""
     store = history(spark, data_dir, extract_runs(spark, data_dir))
     work = storage.new_work_dir(spark, "incoming")
     snapshot = enriched_delivery(spark, data_dir, work, RUN_YEAR, CFG)
     schema = store.schema()
     reject_new_columns(snapshot.columns, schema.fieldNames())
-    return store, scd2.with_run_dates(align_to_target(snapshot, schema), DELIVERY_DATE, CFG)
+    return store, storage.stored(scd2.with_run_dates(align_to_target(snapshot, schema), DELIVERY_DATE, CFG), f"{work}/dated")
 
 
 def stale_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,10 +251,7 @@ def stale_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery rows the monthly step inserts."""
     store, incoming = _incoming(spark, data_dir)
-    open_rows = store.open_rows()
-    still_open = open_rows.join(scd2.stale_keys(open_rows, incoming, CFG.key), CFG.key, "left_anti")
-    adds = (scd2.change_flags(still_open, incoming, CFG.key).where("add").select(CFG.key))
-    return incoming.join(adds, CFG.key, "left_semi")
+    return scd2.new_payload_rows(store.open_rows(), incoming, CFG.key)
 
 
 def reject_new_columns_report(spark: SparkSession, data_dir: str) -> DataFrame:
