@@ -4,21 +4,23 @@ Layout under the store folder::
 
     data/valid_to_month=__HIVE_DEFAULT_PARTITION__/   open versions
     data/valid_to_month=2023-03-01/                   versions closed that month
-    _staging/<run date>/rows, _staging/<run date>/manifest
+    _staging/<run date>/changed, _staging/<run date>/manifest
     _runs/<run date>/                                 one ledger row per published run
 
-A run never updates in place.  It *stages* the full new contents of the two
-partitions it touches (the open partition and the run's closing month,
-including rows an earlier run closed in the same month), records the counts
-in a manifest, then *publishes* by dynamic partition overwrite -- every
-other closing month stays untouched -- and finally appends a ledger row and
-drops its staging.
+A run never updates in place.  It *stages* the keys it changes, the versions it
+opens and the full new contents of its closing month (including rows an earlier run
+closed in the same month), records the counts in a manifest, then *publishes*: the
+open versions that stay, with the staged rows, replace those two partitions by dynamic
+partition overwrite -- every other closing month stays untouched.  Finally it appends a
+ledger row and drops its staging.  Versions that stay open, most of the history, are
+written once a run.
 
 That order makes runs restartable and idempotent:
 
 * a run date already in the ledger is skipped;
-* a staged run with a manifest is published again from staging (publishing
-  replaces whole partitions, so repeating it is harmless);
+* a staged run with a manifest is published again from staging.  That is harmless, even
+  after a stop between the two partitions: the versions that stay open are those that the run
+  neither opened nor closed, and they are the same before and after it;
 * a run stopped before its manifest is staged again from the unchanged
   history.
 
@@ -28,7 +30,8 @@ every step reads the previous history from storage, never from a plan.
 Every stored version carries the run that opened it and the run that closed it.
 So the last run can be *replaced*: without the versions it opened, and with those it
 closed open again, the two partitions are what they were before it, and the
-corrected snapshot is folded into that state by the same protocol.
+corrected snapshot is folded into that state.  Such a run, and the first one, stages both
+partitions in full.
 
 ``NamedHistory`` keeps the same history as tables of Spark's catalog.
 """
@@ -42,7 +45,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from rollkeeper import storage
 from rollkeeper.config import DEFAULT_CONFIG, VALID_TO, RegisterConfig
@@ -186,12 +189,13 @@ class HistoryStore:
     # ---- running -------------------------------------------------------------
 
     def run(self, snapshot: DataFrame, run_date: dt.date | str, publication: dt.date | None = None,
-            widen: bool = False) -> RunReport:
+            widen: bool = False, stored: bool = False) -> RunReport:
         """Fold one enriched snapshot (validity dates empty) into the history.
 
         ``publication`` tells which publication of the register the snapshot is; by default
         that of the run date.  With ``widen``, columns that only the snapshot has are added
-        to the history, empty in every stored version, instead of stopping the run."""
+        to the history, empty in every stored version, instead of stopping the run.  A snapshot
+        that is ``stored`` as it is gets read there; of any other the run keeps a copy to work on."""
         run_date = as_date(run_date)
         published = self._finish_replacement()
         done = next((r for r in published if r.run_date == run_date), None)
@@ -200,9 +204,10 @@ class HistoryStore:
             return RunReport(run_date, "skipped", 0, 0, done.open_after, done.total_after)
         if published and published[-1].run_date > run_date:
             raise ValueError(f"run {run_date} is older than the last published run {published[-1].run_date}")
-        return self._stage_and_publish(snapshot, run_date, published, publication or run_date, widen)
+        return self._stage_and_publish(snapshot, run_date, published, publication or run_date, widen, stored=stored)
 
-    def replace(self, snapshot: DataFrame, run_date: dt.date | str, publication: dt.date | str) -> RunReport:
+    def replace(self, snapshot: DataFrame, run_date: dt.date | str, publication: dt.date | str,
+                stored: bool = False) -> RunReport:
         """Put a corrected snapshot in the place of the one that the last run, of ``run_date``,
         applied, as if the faulty one had never reached the history.
 
@@ -217,7 +222,7 @@ class HistoryStore:
             return RunReport(run_date, "skipped", 0, 0, last.open_after, last.total_after)
         if last.publication is None:
             raise ValueError(f"run {run_date} did not record which versions it opened and closed")
-        return self._stage_and_publish(snapshot, run_date, published[:-1], publication, replaced=last)
+        return self._stage_and_publish(snapshot, run_date, published[:-1], publication, replaced=last, stored=stored)
 
     def stage(self, snapshot: DataFrame, run_date: dt.date | str):
         """Only stage a run (the first half of ``run``); publishing is left
@@ -235,11 +240,11 @@ class HistoryStore:
         return copy
 
     def _stage_and_publish(self, snapshot: DataFrame, run_date: dt.date, published: list, publication: dt.date,
-                           widen: bool = False, replaced=None) -> RunReport:
+                           widen: bool = False, replaced=None, stored: bool = False) -> RunReport:
         manifest = self._manifest(run_date)
         outcome = "resumed"
         if manifest is None or manifest.publication != publication:
-            manifest = self._stage(snapshot, run_date, published, publication, widen, replaced)
+            manifest = self._stage(snapshot, run_date, published, publication, widen, replaced, stored)
             outcome = "replaced" if replaced else manifest.kind
         manifest = self._publish(manifest)
         log.info("run %s published: %d versions closed, %d added, %d open, %d stored",
@@ -276,7 +281,7 @@ class HistoryStore:
         return open_rows.drop(PARTITION_COLUMN), closed.drop(PARTITION_COLUMN)
 
     def _stage(self, snapshot: DataFrame, run_date: dt.date, published: list, publication: dt.date,
-               widen: bool = False, replaced=None):
+               widen: bool = False, replaced=None, stored: bool = False):
         cfg = self.cfg
         key = cfg.key
         opened = {OPENED_BY: F.lit(run_date), CLOSED_BY: F.lit(None).cast("date")}
@@ -299,16 +304,19 @@ class HistoryStore:
             reject_new_columns(snapshot.columns, schema.fieldNames())
             aligned = align_to_target(snapshot, schema)
             dated = require_key(with_run_dates(aligned, run_date, cfg), key).withColumns(opened)
-            # The incoming snapshot is staged once: the step reads it twice
-            # (fingerprints, then the rows to insert), and a bad key fails
-            # here, before anything of the history is touched.
-            self._write_staged(run_date, "incoming", dated)
-            dated = self._read_staged(run_date, "incoming", dated.schema)
+            # The step reads the snapshot twice (fingerprints, then the rows to
+            # insert).  A bad key fails at the first, before anything of the
+            # history is touched.
+            if not stored:
+                self._write_staged(run_date, "incoming", dated)
+                dated = self._read_staged(run_date, "incoming", dated.schema)
             refuse_empty(dated)
             open_rows, closed = self._before(last, run_date, replaced)
             rows = apply_step(open_rows, dated, run_date, closed, key, self._changes(open_rows, dated, run_date)).rows
             rows = rows.withColumn(CLOSED_BY, F.when(F.col("_change") == "closed", F.lit(run_date)).otherwise(F.col(CLOSED_BY)))
             before = last.partitions or self._count_by_month(last)
+            if not replaced:
+                rows = rows.where(F.col("_change") != "kept")
         change = F.col("_change")
         observed = Observation(f"step_{run_date:%Y%m%d}")
         rows = rows.observe(
@@ -317,12 +325,16 @@ class HistoryStore:
             F.count(F.when(change == "added", 1)).alias("added"),
             F.count(F.when(change.isin("kept", "added"), 1)).alias("open_after"),
             F.count(F.when(change.isin("closed", "earlier"), 1)).alias("closed_in_month"))
-        self._write_staged(run_date, "rows", rows.drop("_change"))
+        in_full = replaced or not published
+        self._write_staged(run_date, "rows" if in_full else "changed", rows.drop("_change"))
         m = observed.get
+        open_after = m["open_after"]
+        if not in_full:
+            open_after += sum(p.rows for p in before if p.closing_month is None) - m["closed"]
         month = closing_date(run_date)
         counts = {p.closing_month: p.rows for p in before if p.closing_month not in (None, month)}
-        counts |= {None: m["open_after"], month: m["closed_in_month"]}
-        manifest = (run_date, "replacement" if replaced else kind, m["closed"], m["added"], m["open_after"], sum(counts.values()),
+        counts |= {None: open_after, month: m["closed_in_month"]}
+        manifest = (run_date, "replacement" if replaced else kind, m["closed"], m["added"], open_after, sum(counts.values()),
                     schema.json(), publication, [(c, None, None, n) for c, n in counts.items() if n])
         self._write_staged(run_date, "manifest", self.spark.createDataFrame([manifest], LEDGER_SCHEMA).coalesce(1))
         return self._manifest(run_date)
@@ -332,7 +344,11 @@ class HistoryStore:
         task, and the wide rows stay where they are; more are hashed, so that those rows need no sort."""
         found = changes(change_flags(open_rows, snapshot, self.cfg.key))
         self._write_staged(run_date, "changes", found)
-        found = self._read_staged(run_date, "changes", found.schema)
+        return self._staged_changes(run_date)
+
+    def _staged_changes(self, run_date: dt.date) -> DataFrame:
+        found = self._read_staged(run_date, "changes", StructType([
+            StructField(self.cfg.key, LongType()), StructField("stale", BooleanType()), StructField("add", BooleanType())]))
         return found.hint("broadcast" if found.count() <= BROADCAST_KEYS else "shuffle_hash")
 
     def _count_by_month(self, run) -> list:
@@ -340,9 +356,20 @@ class HistoryStore:
         return (self._stored(run).groupBy(F.col(PARTITION_COLUMN).alias("closing_month"))
                 .agg(F.count(F.lit(1)).alias("rows")).collect())
 
+    def _new_contents(self, manifest) -> DataFrame:
+        """All rows of the two partitions that a staged run replaces."""
+        schema = _full_schema(self._schema_after(manifest))
+        changed = self._read_staged(manifest.run_date, "changed", schema) if manifest.kind == "incremental" else None
+        if changed is None:
+            return self._read_staged(manifest.run_date, "rows", schema)
+        of_run = F.col(OPENED_BY).eqNullSafe(F.lit(manifest.run_date))  # there if publishing was stopped half-way
+        closed = self._staged_changes(manifest.run_date).where("stale").select(self.cfg.key)
+        kept = self._read_data(schema).where(F.col(PARTITION_COLUMN).isNull() & ~of_run).join(closed, self.cfg.key, "left_anti")
+        return kept.select(*schema.fieldNames()).unionByName(changed)
+
     def _publish(self, manifest):
-        """Put the staged rows in place and write the ledger row, with the files that now hold them."""
-        self._write_data(self._read_staged(manifest.run_date, "rows", _full_schema(self._schema_after(manifest))))
+        """Put the new rows in place and write the ledger row, with the files that now hold them."""
+        self._write_data(self._new_contents(manifest))
         files = storage.partition_files(self.spark, self._data_folder())
         entry = manifest.asDict()
         entry["partitions"] = [(p.closing_month, *files[str(p.closing_month or NO_MONTH)], p.rows) for p in manifest.partitions]

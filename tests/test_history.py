@@ -257,3 +257,22 @@ def test_storing_by_month_sorts_no_rows(spark, store):
 def test_many_changed_keys_give_the_same_history(spark, store, monkeypatch, broadcast_keys):
     monkeypatch.setattr("rollkeeper.plans.history.BROADCAST_KEYS", broadcast_keys)
     test_worked_cases(spark, store)
+
+
+def test_run_stopped_between_two_partitions_is_published_again(spark, store):
+    """A job that stops while it publishes may leave the new open versions beside the old closing month."""
+    manifest = store.stage(snapshot(spark, SECOND), MARCH)
+    staged = storage.list_names(spark, f"{store.path}/_staging/2023-03-15")
+    assert "changed" in staged and "rows" not in staged  # versions that stay open are not staged
+    contents = store._new_contents(manifest)
+    store._write_data(contents.where("valid_to_month IS NULL"))
+    report = HistoryStore(spark, store.path).run(snapshot(spark, SECOND), MARCH)
+    assert report.outcome == "resumed" and rows_of(store) == expected_rows(EXPECTED)
+    assert report.open_after == store.open_rows().count() and report.total_after == len(EXPECTED)
+
+
+def test_stored_snapshot_is_not_copied(spark, store, work_dir):
+    second = storage.stored(snapshot(spark, SECOND), f"{work_dir}/second")
+    store._stage(second, MARCH, store.published(), MARCH, stored=True)
+    assert "incoming" not in storage.list_names(spark, f"{store.path}/_staging/2023-03-15")
+    assert store.run(second, MARCH, stored=True).outcome == "resumed" and rows_of(store) == expected_rows(EXPECTED)
