@@ -59,9 +59,9 @@ def build_history(spark: SparkSession, data_dir: str, extracts: list[dt.date], d
     for d in sorted({*pending, *([delivery_date] if delivery_date else [])}):
         if d == delivery_date:
             snapshot = enriched_delivery(spark, data_dir, work, d.year, CFG) if d not in done else None
-            reports.append(store.run(snapshot, d))
+            reports.append(store.run(snapshot, d, stored=True))
         else:
-            reports.append(store.run(extract(enriched, d), d))
+            reports.append(store.run(extract(enriched, d), d, stored=True))
     return store, reports
 
 
@@ -149,7 +149,7 @@ def apply_publications(spark: SparkSession, data_dir: str, store: HistoryStore,
     the history, oldest first, each at its own date.  Repeating it changes nothing."""
     applied = {r.publication or r.run_date for r in store.published()}
     pending = [p for p in tables.later_publications(spark, data_dir) if p not in applied and (until is None or p <= until)]
-    return [store.run(enriched_publication(spark, data_dir, p, p.year), p) for p in pending]
+    return [store.run(enriched_publication(spark, data_dir, p, p.year), p, stored=True) for p in pending]
 
 
 def stored_history(spark: SparkSession, data_dir: str, history_path: str | None = None) -> HistoryStore:
@@ -191,7 +191,7 @@ def history_replace_month(spark: SparkSession, data_dir: str, run_date: dt.date
     """The change history after the last run, of ``run_date``, was replaced by a corrected
     publication, as if the faulty delivery had never reached it."""
     store = stored_history(spark, data_dir, history_path)
-    store.replace(enriched_publication(spark, data_dir, publication, run_date.year), run_date, publication)
+    store.replace(enriched_publication(spark, data_dir, publication, run_date.year), run_date, publication, stored=True)
     return store.read()
 
 
@@ -203,7 +203,7 @@ def widen_history(spark: SparkSession, data_dir: str, history_path: str, run_dat
     store = HistoryStore(spark, history_path, CFG)
     if all(r.run_date != run_date for r in store.published()):
         work = storage.new_work_dir(spark, "widened")
-        store.run(enriched_delivery(spark, data_dir, work, run_date.year, CFG), run_date, widen=True)
+        store.run(enriched_delivery(spark, data_dir, work, run_date.year, CFG), run_date, widen=True, stored=True)
     return store.read()
 
 
@@ -222,9 +222,9 @@ def named_history_table(spark: SparkSession, data_dir: str, table: str | None =
     if pending:
         enriched = enriched_extracts(spark, data_dir, work, pending, CFG)
         for d in pending:
-            store.run(extract(enriched, d), d)
+            store.run(extract(enriched, d), d, stored=True)
     if DELIVERY_DATE not in done:
-        store.run(enriched_delivery(spark, data_dir, work, DELIVERY_DATE.year, CFG), DELIVERY_DATE)
+        store.run(enriched_delivery(spark, data_dir, work, DELIVERY_DATE.year, CFG), DELIVERY_DATE, stored=True)
     apply_publications(spark, data_dir, store)
     return store.read()
 
@@ -233,13 +233,13 @@ def named_history_table(spark: SparkSession, data_dir: str, table: str | None =
 
 def _incoming(spark: SparkSession, data_dir: str) -> tuple[HistoryStore, DataFrame]:
     """The backfilled history and the delivery enriched, aligned to the
-    history, dated for the delivery run and stored, as it is compared first and then read."""
+    history and dated for the delivery run."""
     store = history(spark, data_dir, extract_runs(spark, data_dir))
     work = storage.new_work_dir(spark, "incoming")
     snapshot = enriched_delivery(spark, data_dir, work, RUN_YEAR, CFG)
     schema = store.schema()
     reject_new_columns(snapshot.columns, schema.fieldNames())
-    return store, storage.stored(scd2.with_run_dates(align_to_target(snapshot, schema), DELIVERY_DATE, CFG), f"{work}/dated")
+    return store, scd2.with_run_dates(align_to_target(snapshot, schema), DELIVERY_DATE, CFG)
 
 
 def stale_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ class ExtractFold:
         enriched.write.mode("overwrite").partitionBy("extracted_on").parquet(path)
         stored = spark.read.parquet(path)
         for d in dates:
-            self.store.run(extract(stored, d), d)
+            self.store.run(extract(stored, d), d, stored=True)
 
 
 def stream_register_change_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

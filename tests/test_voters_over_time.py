@@ -14,7 +14,7 @@ from rollkeeper.operators.mailing import mailing_list
 from rollkeeper.operators.removals import removals
 from rollkeeper.operators.reregistered import former_ids, rescored
 from rollkeeper.operators.versions import version_steps
-from rollkeeper.plans import histories
+from rollkeeper.plans import histories, pipelines
 
 JAN, FEB, MAR, APR = (dt.date(2023, m, 5) for m in (1, 2, 3, 4))
 
@@ -123,3 +123,11 @@ def test_replaced_month_equals_the_corrected_delivery_alone(spark, small_dir, wo
     alone = histories.history(spark, small_dir, histories.extract_runs(spark, small_dir)).copy_to(f"{work_dir}/alone")
     alone.run(histories.enriched_publication(spark, small_dir, corrected, 2023), april)
     assert rows_by_text(histories.history_replace_month(spark, small_dir, april, corrected)) == rows_by_text(alone.read())
+
+
+def test_enriched_delivery_is_stored_once_as_it_is_read(spark, small_dir, work_dir):
+    found = pipelines.enriched_delivery(spark, small_dir, work_dir, 2023)
+    stored = spark.read.parquet(f"{work_dir}/snapshot")
+    assert found.columns == stored.columns and {"PVG", "RACE", "VALID_TO_DATE"} <= set(stored.columns)
+    assert all(f"{work_dir}/snapshot/" in name and ".zstd." in name for name in found.inputFiles())
+    assert spark.read.parquet(f"{work_dir}/load_report").first().rows_loaded == found.count() > 0
