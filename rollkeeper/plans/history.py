@@ -116,7 +116,7 @@ class HistoryStore:
     def _write_data(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has, and no others."""
         with storage.unsorted_partitions(self.spark):
-            (storage.writer(rows).option("partitionOverwriteMode", "dynamic")
+            (storage.compact_writer(rows).option("partitionOverwriteMode", "dynamic")
              .partitionBy(PARTITION_COLUMN).parquet(self.data_path))
 
     def _write_ledger(self, entry: DataFrame, run_date: dt.date) -> None:
@@ -132,7 +132,7 @@ class HistoryStore:
         folder = self._staged(run_date)
         if not storage.exists(self.spark, folder):
             self._staged_here.add(folder)
-        storage.writer(rows).parquet(f"{folder}/{part}")
+        storage.compact_writer(rows).parquet(f"{folder}/{part}")
 
     def _read_staged(self, run_date: dt.date, part: str, schema: StructType) -> DataFrame | None:
         """A complete part of a staged run, if there is one."""
@@ -234,7 +234,7 @@ class HistoryStore:
         """An independent copy of the history and its ledger in a new folder."""
         copy = HistoryStore(self.spark, path, self.cfg)
         with storage.unsorted_partitions(self.spark):
-            storage.writer(self._stored()).mode("error").partitionBy(PARTITION_COLUMN).parquet(copy.data_path)
+            storage.compact_writer(self._stored()).mode("error").partitionBy(PARTITION_COLUMN).parquet(copy.data_path)
         for run in self.published():
             copy._write_ledger(self.spark.createDataFrame([run], LEDGER_SCHEMA), run.run_date)
         return copy
