@@ -81,3 +81,16 @@ def test_float_text_with_exponents(spark):
              ".5e1": "5.0", "00.10e+2": "10.0", "0e5": "0.0", "1e9999": None, "e5": None}
     df = spark.createDataFrame([(c,) for c in cells], "cell string")
     assert {r.cell: r.text for r in df.select("cell", C.coerce_float_text("cell").alias("text")).collect()} == cells
+
+
+def test_typing_a_column_stays_small_code():
+    # The JVM interprets methods that grow too long: an expression must not repeat its parts over and over.
+    assert str(C.coerce_float_text(F.lit("cell"))).count("cell") < 40
+
+
+def test_cells_that_print_otherwise_type_as_before(spark):
+    values = ["7\n", "\t7", "+5", "-0", "007", "-.50", "5.", "999999999999999999999"]
+    assert one_column(spark, values, C.coerce_integer) == [7, None, 5, 0, 7, None, 5, None]
+    assert one_column(spark, values, C.coerce_float_text) == ["7.0", None, "5.0", "0.0", "7.0", "-0.5", "5.0", "999999999999999999999.0"]
+    dates = ["2020-01-05\n", "1/5/2020\n", "2/29/2023", "2/29/2024", "2020-02-30"]
+    assert one_column(spark, dates, C.parse_date_lenient) == [None, None, None, dt.date(2024, 2, 29), None]
