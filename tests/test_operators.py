@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollkeeper.operators import sketches
 from rollkeeper.operators.diffs import column_changes, diff_counts, once_in_both, paired_sides, stack_snapshots, with_fingerprint
 from rollkeeper.operators.graph import connected_components, with_component_size
+from rollkeeper.operators.scd2 import payload_fingerprint
 
 
 def test_connected_components_match_union_find(spark, work_dir):
@@ -129,3 +130,11 @@ def test_snapshot_diffs_match_brute_force(spark):
     fingerprints = paired_sides(with_fingerprint(stack_snapshots(frames, cols), cols), list(snaps))
     got = {r.run_date: (r.added, r.removed, r.changed, r.unchanged) for r in diff_counts(fingerprints).collect()}
     assert got == counts
+
+
+def test_fingerprints_tell_payloads_apart(spark):
+    cells = [None, "", "-", ",", ":", "1", "11", "1,1:", "a", "é"]
+    rows = [(n, a, b) for n in (None, 1, 11) for a in cells for b in cells]
+    found = spark.createDataFrame(rows * 2, "n long, a string, b string").groupBy(payload_fingerprint(["n", "a", "b"]).alias("fp")).count()
+    assert [r["count"] for r in found.collect()] == [2] * len(rows)
+    assert "json" not in str(payload_fingerprint(["n", "a", "b"])).lower()  # writing JSON is slower
