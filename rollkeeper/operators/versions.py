@@ -30,6 +30,12 @@ def version_steps(history: DataFrame, key: str = DEFAULT_CONFIG.key) -> DataFram
     def values(rows: str, column: str) -> Column:
         return F.array_sort(F.array_distinct(F.transform(rows, lambda r: F.struct(r[column]))))
 
-    changed = F.array_compact(F.array(*[F.when(values("before", c) != values("rows", c), c) for c in columns]))
+    def differs(column: str) -> Column:
+        """Most steps hold one record: its value tells without building sets."""
+        return (F.when(single, ~F.col("before")[0][column].eqNullSafe(F.col("rows")[0][column]))
+                .otherwise(values("before", column) != values("rows", column)))
+
+    single = (F.size("before") == 1) & (F.size("rows") == 1)
+    changed = F.array_compact(F.array(*[F.when(differs(c), c) for c in columns]))
     return steps.select(key, "step", "valid_from", "valid_to", "versions",
                         F.when(F.col("before").isNotNull(), changed).alias("changed_columns"))

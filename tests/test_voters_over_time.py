@@ -93,6 +93,17 @@ def test_version_steps(spark):
         (4, 1): ("2020-01-01", "2023-03-01", 1, None), (4, 2): ("2023-03-01", "None", 1, ["PARTY", "PRECINCT"])}
 
 
+def test_steps_of_one_record_compare_its_values_directly(spark):
+    march = dt.date(2023, 3, 1)
+    history = spark.createDataFrame(
+        [(1, "A", None, None, march), (1, None, None, None, None), (2, "A", 1, None, march), (2, "A", 1, None, None), (2, "A", 2, None, None)],
+        "VOTER_ID long, PARTY string, PRECINCT long, VALID_FROM_DATE date, VALID_TO_DATE date")
+    steps = version_steps(history)
+    assert "PARTY <=>" in steps._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.VOTER_ID, r.step): r.changed_columns for r in steps.collect()} == {
+        (1, 1): None, (1, 2): ["PARTY"], (2, 1): None, (2, 2): ["PRECINCT"]}
+
+
 def test_participation_matrix(spark):
     votes = spark.createDataFrame(
         [(1, dt.date(2022, 11, 8)), (1, dt.date(2022, 11, 8)), (1, dt.date(2016, 6, 28)), (1, dt.date(2021, 11, 2)),
