@@ -84,6 +84,17 @@ def test_load_stacks_by_name_and_types(spark, deliveries, work_dir):
     assert [(r.line_no, r.fields, r.header_fields, r.line) for r in q] == [(4, 4, 3, "3,LONG,X,extra")]
 
 
+def test_fields_are_taken_by_place_without_an_array_of_them_all(spark):
+    lines = spark.createDataFrame(
+        [("a.zip", "m", 1, "VOTER_ID,PARTY", "h"), ("a.zip", "m", 2, "1,A", "h"), ("a.zip", "n", 1, "PARTY,COUNTY,VOTER_ID", "g"),
+         ("a.zip", "n", 2, "B,X,2", "g"), ("a.zip", "n", 3, "C", "g")],
+        "archive_name string, member_name string, line_no long, line string, header string")
+    rows = parse_parts(lines).rows
+    assert "array(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(((r.VOTER_ID, r.PARTY, r.COUNTY) for r in rows.collect()), key=str) == [
+        ("1", "A", None), ("2", "B", "X"), (None, "C", None)]
+
+
 def test_unparseable_key_fails_the_load(spark, work_dir):
     bad = zip_bytes({"EX-003_Master_Voter_List_Part9.txt": b"VOTER_ID,PARTY\r\nabc,X\r\n"})
     df = spark.createDataFrame([("C.zip", dt.datetime(2023, 4, 10), bad)],
