@@ -84,6 +84,13 @@ def test_load_stacks_by_name_and_types(spark, deliveries, work_dir):
     assert [(r.line_no, r.fields, r.header_fields, r.line) for r in q] == [(4, 4, 3, "3,LONG,X,extra")]
 
 
+def test_snapshot_read_once_is_typed_without_storing_its_text(spark, deliveries, work_dir):
+    loaded = load_delivery(deliveries, f"{work_dir}/once", store_text=False)
+    assert sorted(tuple(r) for r in loaded.snapshot.collect()) == [
+        (1, "MUÑOZ", "X"), (2, "SHORT", None), (4, 'A "B", C', "X"), (5, None, None), (6, None, "Y"), (7, None, "Z")]
+    assert not storage.exists(spark, f"{work_dir}/once/stacked")
+
+
 def test_fields_are_taken_by_place_without_an_array_of_them_all(spark):
     lines = spark.createDataFrame(
         [("a.zip", "m", 1, "VOTER_ID,PARTY", "h"), ("a.zip", "m", 2, "1,A", "h"), ("a.zip", "n", 1, "PARTY,COUNTY,VOTER_ID", "g"),
